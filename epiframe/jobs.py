@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe import session
-from epiframe.plans import exploration, feeds, quality, vaccination
+from epiframe.plans import exploration, feeds, modeling, quality, suite, vaccination
 from epiframe.sources import feeds as feed_io
 from epiframe.sources import tables
 
@@ -268,3 +268,44 @@ def vaccination_progress_raw_text(spark, tables_dir):
     location = session.run_folder(spark, "staging", vaccination.STAGING_TABLE + "_raw")
     return vaccination.vaccination_progress_raw_text(
         _of(spark, tables_dir), _vf(spark, tables_dir), location)
+
+
+# --- smoothing, forecasts, outliers and approximate summaries -------------
+
+def monotone_case_totals(spark, tables_dir):
+    """Closest non-decreasing cumulative case series per location."""
+    return modeling.monotone_case_totals(_o(spark, tables_dir))
+
+
+def approx_infection_pct_quantiles(spark, tables_dir):
+    """Approximate quantiles of location peak infection per continent."""
+    return modeling.approx_infection_pct_quantiles(_o(spark, tables_dir))
+
+
+def approx_reporting_locations_daily(spark, tables_dir):
+    """Rows and approximate distinct reporting locations per day."""
+    return modeling.approx_reporting_locations_daily(_o(spark, tables_dir))
+
+
+def case_trend_forecast(spark, tables_dir):
+    """Two-week forecast of daily new cases per location."""
+    return modeling.case_trend_forecast(_o(spark, tables_dir))
+
+
+def anomalous_report_detection(spark, tables_dir):
+    """Daily reports that are implausible against the location's history."""
+    return modeling.anomalous_report_detection(_o(spark, tables_dir), _v(spark, tables_dir))
+
+
+# --- all analyses together, and extract publishing -----------------------
+
+def run_all_analyses(spark, tables_dir):
+    """Row count of every exploration analysis over one snapshot."""
+    location = session.run_folder(spark, "staging", vaccination.STAGING_TABLE)
+    return suite.run_all_analyses(spark, _o(spark, tables_dir), _v(spark, tables_dir), location)
+
+
+def export_extracts(spark, tables_dir, out_dir=None):
+    """Write the dashboard extracts as Parquet and CSV; rows per extract."""
+    out_dir = out_dir or session.stable_folder(spark, "extracts")
+    return suite.export_extracts(_o(spark, tables_dir), out_dir)
