@@ -15,6 +15,9 @@ from epiframe import session
 from epiframe.plans import exploration, feeds, modeling, quality, suite, vaccination
 from epiframe.sources import feeds as feed_io
 from epiframe.sources import tables
+from epiframe.streaming import aggregates
+from epiframe.streaming import ingest as stream_ingest
+from epiframe.streaming import vaccination as stream_vaccination
 
 
 def _o(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,3 +312,74 @@ def export_extracts(spark, tables_dir, out_dir=None):
     """Write the dashboard extracts as Parquet and CSV; rows per extract."""
     out_dir = out_dir or session.stable_folder(spark, "extracts")
     return suite.export_extracts(_o(spark, tables_dir), out_dir)
+
+
+# --- streaming jobs -------------------------------------------------------
+# Each runs its stream over everything present (available-now trigger) with
+# a fresh checkpoint, waits for it, and returns the maintained result.
+
+def _maintained(spark, tables_dir, analysis):
+    base = session.run_folder(spark, "streams", analysis)
+    query = aggregates.start_maintained_result(
+        spark, analysis, tables.table_glob(tables_dir, tables.OUTCOMES),
+        f"{base}/result", f"{base}/checkpoint")
+    query.awaitTermination()
+    return aggregates.read_maintained_result(spark, analysis, f"{base}/result")
+
+
+def stream_global_totals(spark, tables_dir):
+    """Country totals and pooled fatality kept current over a stream."""
+    return _maintained(spark, tables_dir, "global_totals")
+
+
+def stream_region_deaths(spark, tables_dir):
+    """Summed deaths per regional aggregate kept current over a stream."""
+    return _maintained(spark, tables_dir, "region_deaths")
+
+
+def stream_peak_infection(spark, tables_dir):
+    """Peak infection per location and population kept current."""
+    return _maintained(spark, tables_dir, "peak_infection")
+
+
+def stream_peak_deaths_by_continent(spark, tables_dir):
+    """Highest single-row deaths per continent kept current."""
+    return _maintained(spark, tables_dir, "peak_deaths_by_continent")
+
+
+def _stream_ingest(spark, tables_dir, feed):
+    base = session.run_folder(spark, "streams", feed)
+    query = stream_ingest.start_feed_ingestion(
+        spark, feed, tables.table_glob(tables_dir, feed), f"{base}/typed",
+        f"{base}/quarantine", f"{base}/checkpoint")
+    query.awaitTermination()
+    return f"{base}/typed"
+
+
+def stream_ingest_outcome_feed(spark, tables_dir):
+    """Case reports loaded continuously, invalid lines quarantined."""
+    typed = _stream_ingest(spark, tables_dir, "outcome_feed")
+    return stream_ingest.read_ingested(spark, "outcome_feed", typed)
+
+
+def stream_ingest_vaccination_feed(spark, tables_dir):
+    """Dose reports loaded continuously, invalid lines quarantined."""
+    typed = _stream_ingest(spark, tables_dir, "vaccination_feed")
+    return stream_ingest.read_ingested(spark, "vaccination_feed", typed)
+
+
+def stream_upsert_outcome_reports(spark, tables_dir):
+    """Outcomes panel merged with case reports as they stream in."""
+    typed = _stream_ingest(spark, tables_dir, "outcome_feed")
+    return stream_ingest.merged_outcomes(_o(spark, tables_dir), spark, typed)
+
+
+def stream_vaccination_progress(spark, tables_dir):
+    """Running doses kept current while both panels stream in."""
+    base = session.run_folder(spark, "streams", "vaccination_progress")
+    query = stream_vaccination.start_vaccination_progress(
+        spark, tables.table_glob(tables_dir, tables.OUTCOMES),
+        tables.table_glob(tables_dir, tables.VACCINATIONS), f"{base}/store",
+        f"{base}/checkpoint")
+    query.awaitTermination()
+    return stream_vaccination.read_vaccination_progress(spark, f"{base}/store")

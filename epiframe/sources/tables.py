@@ -17,6 +17,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob naming table ``name``; a file stream source given this path
+    follows the table whether it is one Parquet file or a folder of them."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cases and deaths panel.  Extra columns in the files pass through."""
     return spark.read.parquet(table_path(tables_dir, OUTCOMES))
