@@ -18,11 +18,11 @@ EXTRACTS = {
 }
 
 # Options of the CSV copies: a header, every field quoted, spaces kept, and
-# NULL written as \N so that it stays apart from empty and space-only text.
+# NULL written as \N so that it stays apart from empty and space-only text
+# (an empty string is written as "" and read back as empty).
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
