@@ -25,7 +25,12 @@ def duplicate_panel_keys(outcomes: DataFrame) -> DataFrame:
     number of rows and of distinct whole rows (NULL equal to NULL).  One
     distinct row means exact repeats; more means conflicting revisions."""
     rows = outcomes.filter(F.col("location").isNotNull() & F.col("date").isNotNull())
-    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Find repeated keys on the two key columns first (a narrow aggregate),
+    # so only the few rows of repeated keys are shuffled whole.
+    repeated = (rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") > 1).select(*KEYS))
+    candidates = rows.join(repeated, KEYS, "left_semi")
+    per_row = candidates.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
     agg = per_row.groupBy(*KEYS).agg(F.sum("n").alias("rows"),
                                      F.count(F.lit(1)).alias("distinct_rows"))
     return agg.filter(F.col("rows") > 1)
