@@ -46,3 +46,32 @@ def parse_count(text) -> tuple[Column, Column]:
              .otherwise(number))
     valid = raw.isNull() | (t == F.lit("")) | number.isNotNull()
     return value, valid
+
+
+def _strict(text, target: str) -> Column:
+    """Text to ``target``: NULL stays NULL, text that is empty once spaces
+    are removed becomes 0, other text must convert or the job fails.
+    Numbers convert as Spark casts them (a double is truncated)."""
+    raw = _col(text)
+    t = F.trim(raw.cast("string"))
+    converted = F.coalesce(raw.try_cast(target), t.try_cast(target))
+    message = F.concat(F.lit(f"cannot convert to {target}: '"), raw.cast("string"), F.lit("'"))
+    return (F.when(raw.isNull(), F.lit(None).cast(target))
+            .when(t == F.lit(""), F.lit(0).cast(target))
+            .when(converted.isNotNull(), converted)
+            .otherwise(F.raise_error(message).cast(target)))
+
+
+def to_double(text) -> Column:
+    """Strict conversion to a 64-bit float ('1e3' is 1000.0)."""
+    return _strict(text, "double")
+
+
+def to_int(text) -> Column:
+    """Strict conversion to a 32-bit integer; out-of-range text fails."""
+    return _strict(text, "int")
+
+
+def to_bigint(text) -> Column:
+    """Strict conversion to a 64-bit integer; '12.0' and '12.7' fail."""
+    return _strict(text, "bigint")
