@@ -383,3 +383,8 @@ def stream_vaccination_progress(spark, tables_dir):
         f"{base}/checkpoint")
     query.awaitTermination()
     return stream_vaccination.read_vaccination_progress(spark, f"{base}/store")
+
+
+def weekly_average_cases(spark, tables_dir):
+    """Trailing 7-day average of daily cases and deaths per location."""
+    return modeling.weekly_average_cases(_o(spark, tables_dir))

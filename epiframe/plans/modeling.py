@@ -129,3 +129,25 @@ def anomalous_report_detection(outcomes: DataFrame, vaccinations: DataFrame,
     return (scored.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("metric", "location", "date", "value", "baseline_mean", "baseline_stddev",
                     "score", "reason"))
+
+
+def weekly_average_cases(outcomes: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing ``days``-day average of daily new cases and deaths per
+    location, the usual smoothing of daily reports for dashboards.
+
+    Daily values are the sums over a (location, date)'s rows (repeats count,
+    NULLs skipped).  The average over calendar days d - days + 1 .. d
+    divides by ``days``, so missing days count as zero; it is NULL when no
+    day in the window has a value.  The window is a RANGE over day numbers
+    on per-day sums, so a location holds at most one row per day."""
+    daily = (outcomes.filter(F.col("location").isNotNull() & F.col("date").isNotNull())
+             .groupBy(*KEYS).agg(F.sum("new_cases").alias("new_cases"),
+                                 F.sum("new_deaths").alias("new_deaths")))
+    day_number = F.unix_date("date")
+    w = Window.partitionBy("location").orderBy(day_number).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "location", "date", "new_cases", "new_deaths",
+        (F.sum(F.col("new_cases").cast("double")).over(w) / F.lit(float(days)))
+        .alias("new_cases_avg"),
+        (F.sum(F.col("new_deaths").cast("double")).over(w) / F.lit(float(days)))
+        .alias("new_deaths_avg"))
