@@ -92,6 +92,69 @@ def case_trend_forecast(outcomes: DataFrame, horizon_days: int = 14,
         "recent_mean", "history_points")
 
 
+def trailing_mean_stddev(df: DataFrame, partition: list[str], order: str, values: list[str],
+                         rows: int) -> DataFrame:
+    """For each column v of ``values`` add v_mean, v_stddev (sample) and
+    v_points: the statistics of the non-NULL values of v in the ``rows``
+    rows before each row of its partition.
+
+    A sliding frame would recompute every window from scratch; instead the
+    counts, sums and sums of squares are running totals (constant work per
+    row, one sort for all columns) and a window's statistics are
+    differences of two running totals.  Values are shifted by the series'
+    first value before squaring, which keeps the sums small and the
+    differences exact enough in double.
+    """
+    ordered = Window.partitionBy(*partition).orderBy(order)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix = []
+    for v in values:
+        shift = F.first(v, ignorenulls=True).over(running)
+        x = F.col(v) - shift
+        prefix += [shift.alias(f"__{v}_shift"),
+                   F.count(v).over(running).alias(f"__{v}_c0"),
+                   F.coalesce(F.sum(x).over(running), F.lit(0.0)).alias(f"__{v}_c1"),
+                   F.coalesce(F.sum(x * x).over(running), F.lit(0.0)).alias(f"__{v}_c2")]
+    with_prefix = df.select("*", *prefix)
+
+    def trailing(c):
+        return F.lag(c, 1, 0).over(ordered) - F.lag(c, rows + 1, 0).over(ordered)
+
+    out = with_prefix.select("*", *[trailing(f"__{v}_c{i}").alias(f"__{v}_t{i}")
+                                    for v in values for i in range(3)])
+    helpers = []
+    for v in values:
+        n, s1, s2 = (F.col(f"__{v}_t{i}") for i in range(3))
+        mean = F.when(n > 0, s1 / n + F.col(f"__{v}_shift"))
+        var = F.when(n > 1, F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0)))
+        out = (out.withColumn(f"{v}_mean", mean).withColumn(f"{v}_stddev", F.sqrt(var))
+               .withColumn(f"{v}_points", n.cast("bigint")))
+        helpers += [f"__{v}_shift"] + [f"__{v}_c{i}" for i in range(3)] + \
+                   [f"__{v}_t{i}" for i in range(3)]
+    return out.drop(*helpers)
+
+
+def _flags(scored: DataFrame, metrics: list[str], threshold: float,
+           min_points: int) -> DataFrame:
+    """One row per (metric, location, date) value with its baseline, score
+    and reason (NULL when the value is plausible)."""
+    parts = []
+    for m in metrics:
+        scale = F.greatest(F.coalesce(F.col(f"{m}_stddev"), F.lit(0.0)), F.lit(1.0))
+        parts.append(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"),
+                              F.col(f"{m}_mean").alias("baseline_mean"),
+                              F.col(f"{m}_stddev").alias("baseline_stddev"),
+                              F.col(f"{m}_points").alias("points"),
+                              ((F.col(m) - F.col(f"{m}_mean")) / scale).alias("score")))
+    long = scored.select("location", "date", F.explode(F.array(*parts)).alias("s")).select(
+        "location", "date", "s.*").filter(F.col("value").isNotNull())
+    enough = F.col("points") >= min_points
+    reason = (F.when(F.col("value") < 0, F.lit("negative"))
+              .when(enough & (F.col("score") > threshold), F.lit("spike"))
+              .when(enough & (F.col("score") < -threshold), F.lit("drop")))
+    return long.withColumn("reason", reason)
+
+
 def anomalous_report_detection(outcomes: DataFrame, vaccinations: DataFrame,
                                baseline_days: int = 28, threshold: float = 5.0,
                                min_baseline_points: int = 7) -> DataFrame:
@@ -101,32 +164,27 @@ def anomalous_report_detection(outcomes: DataFrame, vaccinations: DataFrame,
     Series: new_cases and new_deaths from outcomes (mean of a day's rows,
     so exact repeats do not inflate it) and summed doses from vaccinations.
     For every day the baseline is the previous ``baseline_days`` reported
-    days of the same series (a sliding window over per-day values, bounded
-    per location by the reporting span): their mean and standard
-    deviation.  score = (value - mean) / max(stddev, 1).  A day is flagged
-    'negative' when its value is below zero (a correction), and 'spike' or
-    'drop' when the score exceeds ``threshold`` in size and the baseline
-    has at least ``min_baseline_points`` days.  Output: metric, location,
-    date, value, baseline_mean, baseline_stddev, score, reason."""
-    cases = daily_series(outcomes, "new_cases").withColumn("metric", F.lit("new_cases"))
-    deaths = daily_series(outcomes, "new_deaths").withColumn("metric", F.lit("new_deaths"))
-    doses = (vaccinations.filter(F.col("location").isNotNull() & F.col("date").isNotNull())
-             .groupBy(*KEYS).agg(F.sum(F.col("new_vaccinations").cast("double")).alias("value"))
-             .withColumn("metric", F.lit("new_vaccinations")))
-    series = cases.unionByName(deaths).unionByName(doses).filter(F.col("value").isNotNull())
-    w = (Window.partitionBy("metric", "location").orderBy("date")
-         .rowsBetween(-baseline_days, -1))
-    scored = (series
-              .withColumn("baseline_mean", F.avg("value").over(w))
-              .withColumn("baseline_stddev", F.stddev_samp("value").over(w))
-              .withColumn("baseline_points", F.count(F.lit(1)).over(w)))
-    scale = F.greatest(F.coalesce(F.col("baseline_stddev"), F.lit(0.0)), F.lit(1.0))
-    scored = scored.withColumn("score", (F.col("value") - F.col("baseline_mean")) / scale)
-    enough = F.col("baseline_points") >= min_baseline_points
-    reason = (F.when(F.col("value") < 0, F.lit("negative"))
-              .when(enough & (F.col("score") > threshold), F.lit("spike"))
-              .when(enough & (F.col("score") < -threshold), F.lit("drop")))
-    return (scored.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    days of the same series (per-day values, bounded per location by the
+    reporting span): their mean and standard deviation.
+    score = (value - mean) / max(stddev, 1).  A day is flagged 'negative'
+    when its value is below zero (a correction), and 'spike' or 'drop' when
+    the score exceeds ``threshold`` in size and the baseline has at least
+    ``min_baseline_points`` days.  Output: metric, location, date, value,
+    baseline_mean, baseline_stddev, score, reason."""
+    keyed = F.col("location").isNotNull() & F.col("date").isNotNull()
+    daily = (outcomes.filter(keyed).groupBy(*KEYS)
+             .agg(F.avg(F.col("new_cases").cast("double")).alias("new_cases"),
+                  F.avg(F.col("new_deaths").cast("double")).alias("new_deaths")))
+    doses = (vaccinations.filter(keyed).groupBy(*KEYS)
+             .agg(F.sum(F.col("new_vaccinations").cast("double")).alias("new_vaccinations")))
+    cases_deaths = _flags(trailing_mean_stddev(daily, ["location"], "date",
+                                               ["new_cases", "new_deaths"], baseline_days),
+                          ["new_cases", "new_deaths"], threshold, min_baseline_points)
+    dose_flags = _flags(trailing_mean_stddev(doses.filter(F.col("new_vaccinations").isNotNull()),
+                                             ["location"], "date", ["new_vaccinations"],
+                                             baseline_days),
+                        ["new_vaccinations"], threshold, min_baseline_points)
+    return (cases_deaths.unionByName(dose_flags).filter(F.col("reason").isNotNull())
             .select("metric", "location", "date", "value", "baseline_mean", "baseline_stddev",
                     "score", "reason"))
 

@@ -10,20 +10,37 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Session settings the jobs are tuned for.  Adaptive execution re-plans
+# joins and coalesces shuffle partitions at runtime and splits skewed join
+# partitions (one location can hold a large share of the dose reports).  A
+# sort-merge join becomes a shuffled hash join only when every post-shuffle
+# partition of the build side is below the local-map threshold, a size
+# checked at runtime, which saves sorting both sides of the panel joins.
+SESSION_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(256 << 20),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+
 def build_session(app_name: str = "epiframe", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session configured for the panel jobs.
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None,
+                  extra_conf: dict | None = None) -> SparkSession:
+    """Return a session configured for the panel jobs (see SESSION_CONF).
 
-    Adaptive execution re-plans joins and coalesces shuffle partitions at
-    runtime and splits skewed join partitions, which matters because one
-    location can hold a large share of the dose reports.
-    """
-    builder = (SparkSession.builder.appName(app_name)
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+    On a cluster size ``shuffle_partitions`` so a shuffle partition holds a
+    few hundred megabytes; adaptive execution coalesces small ones."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in SESSION_CONF.items():
+        builder = builder.config(key, value)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

@@ -143,3 +143,25 @@ def test_anomalies_match_pandas(spark):
             want[("new_cases", start + dt.timedelta(days=i))] = "drop"
     assert flags == want
     assert flags[("new_cases", start + dt.timedelta(days=30))] == "spike"
+
+
+def test_trailing_statistics_match_rolling_windows(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for series in range(4):
+        base = float(rng.integers(10, 10 ** 6))
+        for i in range(int(rng.integers(1, 90))):
+            rows.append((f"s{series}", D(2021, 1, 1) + dt.timedelta(days=i),
+                         base + float(rng.normal(0, base / 10))))
+    df = spark.createDataFrame(rows, "key string, date date, value double")
+    got = modeling.trailing_mean_stddev(df, ["key"], "date", ["value"], 28).toPandas()
+    for key, g in got.sort_values(["key", "date"]).groupby("key"):
+        s = g["value"].reset_index(drop=True)
+        mean = s.shift(1).rolling(28, min_periods=1).mean()
+        std = s.shift(1).rolling(28, min_periods=2).std()
+        count = s.shift(1).rolling(28, min_periods=0).count()
+        assert np.allclose(g["value_mean"].to_numpy(dtype=float), mean, rtol=1e-9,
+                           equal_nan=True)
+        assert np.allclose(g["value_stddev"].to_numpy(dtype=float), std, rtol=1e-6,
+                           atol=1e-6, equal_nan=True)
+        assert (g["value_points"].to_numpy() == count.to_numpy()).all()
