@@ -3,7 +3,7 @@
 Beside the modules lie ``<analysis>.sql`` files: the same analyses written
 as plain SQL over tables named outcomes, vaccinations, outcome_feed and
 vaccination_feed (DuckDB dialect).  They state each result independently of
-the Spark plan and serve as the reference in the tests.
+the Spark plan and give the expected results in the tests.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def sql_statement(name: str) -> str | None:
     """The plain-SQL statement of analysis ``name``, or None if it has none."""
     path = resources.files(__package__) / f"{name}.sql"
     return path.read_text() if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of all analyses that have a plain-SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
