@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe import session
+from epiframe.operators import staging
 from epiframe.plans import exploration, feeds, modeling, quality, suite, vaccination
 from epiframe.sources import feeds as feed_io
 from epiframe.sources import tables
@@ -243,13 +244,8 @@ def feed_lateness_profile(spark, tables_dir):
 
 
 def _publish(spark, df, name):
-    """Write a merged panel to a fresh folder, then point table ``name`` at
-    it.  Readers see the old or the new panel, never a mix."""
-    location = session.run_folder(spark, "panels", name)
-    df.write.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-    return spark.table(name)
+    """Write a merged panel to a fresh folder and switch table ``name`` to it."""
+    return staging.publish_table(df, name, session.run_folder(spark, "panels", name))
 
 
 def upsert_outcome_reports(spark, tables_dir):

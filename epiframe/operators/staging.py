@@ -31,3 +31,22 @@ def publish_view(spark: SparkSession, view: str, query_sql: str) -> DataFrame:
     """
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query_sql}")
     return spark.table(view)
+
+
+def publish_table(df: DataFrame, table: str, location: str) -> DataFrame:
+    """Write ``df`` to the fresh folder ``location`` and point catalog table
+    ``table`` at it.
+
+    The rows are written completely before the catalog changes; an
+    existing table is switched with one ``ALTER TABLE ... SET LOCATION``,
+    so readers see either the previous or the new rows, never a mix and
+    never a missing table.  Earlier folders are left in place.
+    """
+    spark = df.sparkSession
+    df.write.parquet(location)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {table}")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    return spark.table(table)
