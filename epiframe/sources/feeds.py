@@ -37,8 +37,9 @@ VACCINATION_FEED = FeedKind("vaccination_feed", ("location",),
 
 
 def _parsed(feed: DataFrame, kind: FeedKind) -> DataFrame:
-    """Every line with typed values, a validity flag and, for invalid lines,
-    the first invalid count column and its text."""
+    """Every line with typed values and, for invalid lines, the first
+    invalid count column and its text; the raw text fields are kept under
+    ``raw_<name>`` for the quarantine."""
     values, checks = {}, {}
     for c in kind.count_columns:
         values[c], checks[c] = parse_count(c)
@@ -48,28 +49,47 @@ def _parsed(feed: DataFrame, kind: FeedKind) -> DataFrame:
              *[F.col(c) for c in kind.text_columns],
              parse_report_date("date").alias("date"),
              *[values[c].alias(c) for c in kind.count_columns]]
-    return feed.select(*typed, first_bad.alias("__bad_column"), bad_text.alias("__bad_value"))
+    raw = [F.col(c).alias(f"raw_{c}") for c in ("date", *kind.count_columns)]
+    return feed.select(*typed, first_bad.alias("__bad_column"), bad_text.alias("__bad_value"),
+                       *raw)
 
 
-def split_feed(feed: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]:
-    """(valid typed rows, quarantined lines), one row per report_id each.
+def quarantine_columns(kind: FeedKind) -> list[str]:
+    """Columns of a quarantine table: the reject columns, then the whole
+    raw line (names as delivered, day and counts as raw text)."""
+    return ([f.name for f in schemas.REJECTS.fields] + ["received_at", *kind.text_columns]
+            + [f"raw_{c}" for c in ("date", *kind.count_columns)])
+
+
+def split_feed_lines(feed: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]:
+    """(valid typed rows, quarantined raw lines), one row per report_id.
 
     Copies are dropped on the raw lines before parsing; the shuffle is on
-    report_id, which is spread evenly."""
+    report_id, which is spread evenly.  A quarantined line keeps its
+    report_id, the first invalid count column, that column's text and every
+    raw field of the line."""
     parsed = _parsed(feed.dropDuplicates(["report_id"]), kind)
     typed_cols = [f.name for f in kind.typed.fields]
     valid = parsed.filter(F.col("__bad_column").isNull()).select(*typed_cols)
-    rejected = parsed.filter(F.col("__bad_column").isNotNull()).select(
-        F.lit(kind.name).alias("feed"), "report_id",
-        F.col("__bad_column").alias("column"), F.col("__bad_value").alias("value"))
+    rejected = (parsed.filter(F.col("__bad_column").isNotNull())
+                .withColumn("feed", F.lit(kind.name))
+                .withColumn("column", F.col("__bad_column"))
+                .withColumn("value", F.col("__bad_value"))
+                .select(*quarantine_columns(kind)))
     return valid, rejected
 
 
+def split_feed(feed: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]:
+    """(valid typed rows, rejects as feed, report_id, column, value)."""
+    valid, rejected = split_feed_lines(feed, kind)
+    return valid, rejected.select(*[f.name for f in schemas.REJECTS.fields])
+
+
 def load_feed(feed: DataFrame, kind: FeedKind, typed_path: str,
               quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the valid rows as a typed Parquet table and the quarantined
-    lines beside it, then return both as read back from storage."""
-    valid, rejected = split_feed(feed, kind)
+    raw lines beside it, then return both as read back from storage."""
+    valid, rejected = split_feed_lines(feed, kind)
     spark = feed.sparkSession
     valid.write.mode("overwrite").parquet(typed_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)

@@ -9,6 +9,7 @@ valid rows go to the typed table, invalid lines to the quarantine table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from epiframe.plans import feeds as feed_plans
 from epiframe.sources import feeds, schemas
@@ -28,7 +29,7 @@ def start_feed_ingestion(spark: SparkSession, feed: str, source: str, typed_path
     unique = lines.dropDuplicates(["report_id"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        valid, rejected = feeds.split_feed(batch, kind)
+        valid, rejected = feeds.split_feed_lines(batch, kind)
         common.write_epoch(valid, epoch, typed_path)
         common.write_epoch(rejected, epoch, quarantine_path)
 
@@ -42,9 +43,13 @@ def read_ingested(spark: SparkSession, feed: str, typed_path: str) -> DataFrame:
     return common.read_all_epochs(spark, typed_path, kind.typed)
 
 
-def read_quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Quarantined lines so far."""
-    return common.read_all_epochs(spark, quarantine_path, schemas.REJECTS)
+def read_quarantined(spark: SparkSession, feed: str, quarantine_path: str) -> DataFrame:
+    """Quarantined raw lines so far (see feeds.quarantine_columns)."""
+    kind, raw_schema = KINDS[feed]
+    types = {f.name: f.dataType for f in list(schemas.REJECTS.fields) + list(raw_schema.fields)}
+    fields = [T.StructField(c, types.get(c, types.get(c.removeprefix("raw_"))))
+              for c in feeds.quarantine_columns(kind)]
+    return common.read_all_epochs(spark, quarantine_path, T.StructType(fields))
 
 
 def merged_outcomes(panel: DataFrame, spark: SparkSession, typed_path: str) -> DataFrame:

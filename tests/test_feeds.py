@@ -45,6 +45,10 @@ def test_load_feed_writes_typed_and_quarantine(spark, scratch):
                                       f"{scratch}/typed", f"{scratch}/quarantine")
     assert valid.count() == 4 and rejected.count() == 3
     assert dict(valid.dtypes)["date"] == "date"
+    lines = {r.report_id: r for r in rejected.collect()}
+    assert lines[5].raw_date == "2021-02-30" and lines[5].raw_total_cases == "12.5"
+    assert lines[4].location == "aland " and lines[4].continent is None
+    assert rejected.columns[:4] == ["feed", "report_id", "column", "value"]
 
 
 def test_feed_revisions_first_and_last(spark):
