@@ -23,13 +23,17 @@ def stage_snapshot(df: DataFrame, table: str, columns_ddl: str, location: str) -
     return spark.table(table)
 
 
-def publish_view(spark: SparkSession, view: str, query_sql: str) -> DataFrame:
+def publish_view(spark: SparkSession, view: str, query_sql: str,
+                 persistent: bool = False) -> DataFrame:
     """Create or replace ``view`` as a stored query and read it by name.
 
     The view keeps the query text, so every read re-resolves its source
-    tables and sees rows appended to them after the view was made.
+    tables and sees rows appended to them after the view was made.  A
+    persistent view lives in the catalog beyond the session; it may only
+    read catalog tables or paths, not temporary views.
     """
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query_sql}")
+    kind = "VIEW" if persistent else "TEMP VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {view} AS {query_sql}")
     return spark.table(view)
 
 

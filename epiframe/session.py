@@ -16,11 +16,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # sort-merge join becomes a shuffled hash join only when every post-shuffle
 # partition of the build side is below the local-map threshold, a size
 # checked at runtime, which saves sorting both sides of the panel joins.
+# Streaming state (group aggregates, every report_id seen by the
+# deduplication) lives in RocksDB on local disk with changelog checkpoints,
+# so large state does not sit on the JVM heap.
 SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(256 << 20),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
