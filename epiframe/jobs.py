@@ -365,9 +365,16 @@ def stream_ingest_vaccination_feed(spark, tables_dir):
 
 
 def stream_upsert_outcome_reports(spark, tables_dir):
-    """Outcomes panel merged with case reports as they stream in."""
-    typed = _stream_ingest(spark, tables_dir, "outcome_feed")
-    return stream_ingest.merged_outcomes(_o(spark, tables_dir), spark, typed)
+    """Outcomes panel merged with case reports as they stream in, read
+    through the live panel view."""
+    base = session.run_folder(spark, "streams", "outcome_upsert")
+    winners = f"outcome_report_winners_{base.rsplit('/', 1)[-1]}"
+    query = stream_ingest.start_panel_upsert(
+        spark, tables.table_glob(tables_dir, "outcome_feed"),
+        f"parquet.`{tables.table_path(tables_dir, tables.OUTCOMES)}`", base,
+        f"{base}/checkpoint", winners, "outcomes_live")
+    query.awaitTermination()
+    return spark.table("outcomes_live")
 
 
 def stream_vaccination_progress(spark, tables_dir):

@@ -8,9 +8,12 @@ valid rows go to the typed table, invalid lines to the quarantine table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from epiframe.operators.staging import publish_table, publish_view
 from epiframe.plans import feeds as feed_plans
 from epiframe.sources import feeds, schemas
 from epiframe.streaming import common
@@ -60,3 +63,54 @@ def merged_outcomes(panel: DataFrame, spark: SparkSession, typed_path: str) -> D
     nothing."""
     reports = read_ingested(spark, "outcome_feed", typed_path)
     return feed_plans.upsert_outcome_reports(panel, reports)
+
+
+# The live panel: base rows whose key has no accepted report, plus the
+# accepted report of every key.  Stored as view text, so each read sees the
+# winners table as last published.
+LIVE_PANEL_SQL = """
+SELECT {cols} FROM {base} AS b
+LEFT ANTI JOIN {winners} AS w ON b.location = w.location AND b.date = w.date
+UNION ALL
+SELECT {cols} FROM {winners}
+"""
+
+
+def start_panel_upsert(spark: SparkSession, source: str, base_ref: str, base: str,
+                       checkpoint: str, winners_table: str, view: str,
+                       available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start merging case reports arriving under ``source`` into the
+    outcomes panel ``base_ref`` (a table name or ``parquet.`path```).
+
+    Each micro-batch, after copies of earlier report_ids are dropped, is
+    split into valid rows and quarantined lines (written under ``base`` as
+    epochs).  The valid rows are folded into ``winners_table``: per
+    (location, date) the report with the latest received_at, then larger
+    report_id, among the earlier winners and the batch.  The new winners
+    go to a fresh folder and the table is switched to it, so the work per
+    batch follows the feed, not the panel, and a replayed batch folds in
+    the same reports again without changing the result.  ``view`` is the
+    merged panel: base rows of keys without a report plus the winners.
+    """
+    kind, schema = KINDS["outcome_feed"]
+    lines = common.read_stream(spark, source, schema, max_files_per_trigger)
+    unique = lines.dropDuplicates(["report_id"])
+    winner_cols = ["received_at", "report_id"] + schemas.OUTCOMES.fieldNames()
+    cols = ", ".join(schemas.OUTCOMES.fieldNames())
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        valid, rejected = feeds.split_feed_lines(batch, kind)
+        common.write_epoch(valid, epoch, f"{base}/typed")
+        common.write_epoch(rejected, epoch, f"{base}/quarantine")
+        arriving = valid.select(*winner_cols)
+        session = batch.sparkSession
+        if session.catalog.tableExists(winners_table):
+            arriving = session.table(winners_table).select(*winner_cols).unionByName(arriving)
+        winners = feed_plans.latest_reports(arriving, winner_cols)
+        publish_table(winners, winners_table, f"{base}/winners/{epoch}-{uuid.uuid4().hex}")
+        publish_view(session, view, LIVE_PANEL_SQL.format(cols=cols, base=base_ref,
+                                                          winners=winners_table),
+                     persistent=True)
+
+    writer = unique.writeStream.outputMode("append").foreachBatch(sink)
+    return common.run(writer, checkpoint, available_now)
