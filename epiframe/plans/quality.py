@@ -12,7 +12,7 @@ map-side instead of being gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.scope import continent_scope, trimmed
@@ -39,20 +39,26 @@ def duplicate_panel_keys(outcomes: DataFrame) -> DataFrame:
 def case_total_breaks(outcomes: DataFrame) -> DataFrame:
     """Days whose cumulative cases differ from the previous day's total plus
     the day's new cases.  Only days with exactly one row, next to a previous
-    day with exactly one row, are judged; the previous day is found with an
-    equi-join on (location, day - 1) rather than a window over the series."""
+    day with exactly one row, are judged.
+
+    The panel is reduced to one row per (location, date) first (map-side
+    partial aggregation); the previous key of a location then comes from a
+    ``lag`` over those keys, at most one row per day of the series."""
     rows = outcomes.filter(F.col("location").isNotNull() & F.col("date").isNotNull())
-    single = (rows.groupBy(*KEYS)
-              .agg(F.count(F.lit(1)).alias("n"), F.max("total_cases").alias("total_cases"),
-                   F.max("new_cases").alias("new_cases"))
-              .filter(F.col("n") == 1))
-    cur = single.filter(F.col("total_cases").isNotNull() & F.col("new_cases").isNotNull())
-    prev = single.filter(F.col("total_cases").isNotNull()).select(
-        "location", F.date_add("date", 1).alias("date"), F.col("total_cases").alias("prev_total"))
-    joined = cur.join(prev, KEYS, "inner").withColumn(
-        "expected_total_cases", F.col("prev_total") + F.col("new_cases"))
-    return (joined.filter(F.col("total_cases") != F.col("expected_total_cases"))
-            .select("location", "date", "total_cases", "expected_total_cases"))
+    keys = (rows.groupBy(*KEYS)
+            .agg(F.count(F.lit(1)).alias("n"), F.max("total_cases").alias("total_cases"),
+                 F.max("new_cases").alias("new_cases")))
+    w = Window.partitionBy("location").orderBy("date")
+    prev = keys.select("*", F.lag("date").over(w).alias("prev_date"),
+                       F.lag("n").over(w).alias("prev_n"),
+                       F.lag("total_cases").over(w).alias("prev_total"))
+    expected = F.col("prev_total") + F.col("new_cases")
+    judged = prev.filter((F.col("n") == 1) & (F.col("prev_n") == 1)
+                         & (F.col("prev_date") == F.date_sub("date", 1))
+                         & F.col("total_cases").isNotNull() & F.col("prev_total").isNotNull()
+                         & F.col("new_cases").isNotNull())
+    return (judged.filter(F.col("total_cases") != expected)
+            .select("location", "date", "total_cases", expected.alias("expected_total_cases")))
 
 
 def continent_encoding(continent: str = "continent"):
@@ -133,12 +139,13 @@ def latest_status_by_country(outcomes: DataFrame, scope: str = "not_null") -> Da
                .agg(F.max("population").alias("population"),
                     F.max("total_cases").alias("total_cases"),
                     F.max("total_deaths").alias("total_deaths")))
-    latest = per_day.groupBy("location").agg(
-        F.max(F.struct("date", "population", "total_cases", "total_deaths")).alias("s"))
-    return latest.select("location", F.col("s.date").alias("last_date"),
-                         F.col("s.population").alias("population"),
-                         F.col("s.total_cases").alias("total_cases"),
-                         F.col("s.total_deaths").alias("total_deaths"))
+    # Dates are unique per location here, so max_by picks that day's values;
+    # with fixed-width values it stays a hash aggregate.
+    return per_day.groupBy("location").agg(
+        F.max("date").alias("last_date"),
+        F.max_by("population", "date").alias("population"),
+        F.max_by("total_cases", "date").alias("total_cases"),
+        F.max_by("total_deaths", "date").alias("total_deaths"))
 
 
 def aggregate_consistency(outcomes: DataFrame) -> DataFrame:
