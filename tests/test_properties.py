@@ -95,3 +95,28 @@ def test_duplicate_keys_agree_with_reporting_gaps(odd):
         keyed.count() - keyed.select("location", "date").distinct().count()
     gaps = quality.reporting_gaps(o).agg(F.sum("reported_days")).collect()[0][0]
     assert gaps == keyed.select("location", "date").distinct().count()
+
+
+def test_raw_text_progress_matches_range_window(spark, data_dir, scratch):
+    from pyspark.sql import Window
+
+    from epiframe.functions.dates import parse_datetime_tolerant
+    from epiframe.functions.numeric import parse_count
+    d = os.path.join(data_dir, "odd")
+    of, vf = tables.read_outcome_feed(spark, d), tables.read_vaccination_feed(spark, d)
+    got = vac.vaccination_progress_raw_text(of, vf, f"{scratch}/raw", table="props_raw")
+    o = (of.dropDuplicates(["report_id"]).filter(F.col("continent").isNotNull())
+         .select("continent", "location", F.col("date").alias("t"),
+                 parse_count("population")[0].alias("population")))
+    v = (vf.dropDuplicates(["report_id"])
+         .select("location", F.col("date").alias("t"),
+                 parse_count("new_vaccinations")[0].alias("new_vaccinations")))
+    pairs = o.join(v, ["location", "t"]).withColumn("date", parse_datetime_tolerant("t"))
+    w = (Window.partitionBy("location").orderBy(F.col("date").asc_nulls_first())
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    want = pairs.select("continent", "location", "date", "population", "new_vaccinations",
+                        F.sum("new_vaccinations").over(w).alias("r"))
+    longs = [F.col(c).cast("bigint") for c in ("population", "new_vaccinations",
+                                              "running_vaccinations")]
+    assert_same_rows(got.select("continent", "location", "date", *longs).collect(),
+                     want.collect(), "raw text")
