@@ -380,12 +380,13 @@ def stream_upsert_outcome_reports(spark, tables_dir):
 def stream_vaccination_progress(spark, tables_dir):
     """Running doses kept current while both panels stream in."""
     base = session.run_folder(spark, "streams", "vaccination_progress")
+    name = f"vaccination_progress_live_{base.rsplit('/', 1)[-1]}"
     query = stream_vaccination.start_vaccination_progress(
         spark, tables.table_glob(tables_dir, tables.OUTCOMES),
         tables.table_glob(tables_dir, tables.VACCINATIONS), f"{base}/store",
-        f"{base}/checkpoint")
+        f"{base}/checkpoint", name)
     query.awaitTermination()
-    return stream_vaccination.read_vaccination_progress(spark, f"{base}/store")
+    return stream_vaccination.read_vaccination_progress(spark, name)
 
 
 def weekly_average_cases(spark, tables_dir):

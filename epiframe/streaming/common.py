@@ -41,6 +41,12 @@ def read_latest_epoch(spark: SparkSession, path: str, schema: T.StructType) -> D
     return rows.join(newest, rows[EPOCH] == newest["__newest"], "left_semi").drop(EPOCH)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def run(query_builder, checkpoint: str, available_now: bool = True,
         processing_time: str | None = None):
     """Start a configured ``DataStreamWriter``.  With ``available_now`` the
