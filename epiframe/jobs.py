@@ -316,11 +316,12 @@ def export_extracts(spark, tables_dir, out_dir=None):
 
 def _maintained(spark, tables_dir, analysis):
     base = session.run_folder(spark, "streams", analysis)
+    name = f"{analysis}_live_{base.rsplit('/', 1)[-1]}"
     query = aggregates.start_maintained_result(
         spark, analysis, tables.table_glob(tables_dir, tables.OUTCOMES),
-        f"{base}/result", f"{base}/checkpoint")
+        f"{base}/result", f"{base}/checkpoint", name=name)
     query.awaitTermination()
-    return aggregates.read_maintained_result(spark, analysis, f"{base}/result")
+    return spark.table(name)
 
 
 def stream_global_totals(spark, tables_dir):

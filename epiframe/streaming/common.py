@@ -47,6 +47,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def ensure_epoch_table(spark: SparkSession, table: str, schema: T.StructType,
+                       location: str) -> None:
+    """An epoch-partitioned Parquet catalog table at ``location``; epochs
+    written by an earlier run of the job are registered again."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, {EPOCH} BIGINT) "
+              f"USING parquet PARTITIONED BY ({EPOCH}) LOCATION '{location}'")
+    if path_exists(spark, location):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
+def insert_epoch(df: DataFrame, epoch: int, table: str) -> None:
+    """Insert one micro-batch's rows as partition ``epoch`` of ``table``,
+    replacing that partition if the batch is replayed."""
+    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    df.withColumn(EPOCH, F.lit(epoch).cast("bigint")).write.insertInto(table, overwrite=True)
+
+
 def run(query_builder, checkpoint: str, available_now: bool = True,
         processing_time: str | None = None):
     """Start a configured ``DataStreamWriter``.  With ``available_now`` the

@@ -39,22 +39,6 @@ def _tagged(stream: DataFrame, side: str) -> DataFrame:
     return stream.select(F.lit(side).alias(SIDE), *cols)
 
 
-def _ensure_table(spark: SparkSession, table: str, schema, location: str) -> None:
-    """An epoch-partitioned Parquet table at ``location``; partitions written
-    by an earlier run of the job are registered again."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, {common.EPOCH} BIGINT) "
-              f"USING parquet PARTITIONED BY ({common.EPOCH}) LOCATION '{location}'")
-    if common.path_exists(spark, location):
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-
-
-def _append_epoch(df: DataFrame, epoch: int, table: str) -> None:
-    session = df.sparkSession
-    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.withColumn(common.EPOCH, F.lit(epoch).cast("bigint")).write.insertInto(table, overwrite=True)
-
-
 def start_vaccination_progress(spark: SparkSession, outcomes_source: str, doses_source: str,
                                store: str, checkpoint: str, name: str,
                                available_now: bool = True,
@@ -63,8 +47,8 @@ def start_vaccination_progress(spark: SparkSession, outcomes_source: str, doses_
     ``<name>_outcomes`` and ``<name>_doses`` and publish the live result as
     catalog view ``name``; returns the StreamingQuery."""
     o_table, v_table = f"{name}_outcomes", f"{name}_doses"
-    _ensure_table(spark, o_table, schemas.OUTCOMES, f"{store}/outcomes")
-    _ensure_table(spark, v_table, schemas.VACCINATIONS, f"{store}/vaccinations")
+    common.ensure_epoch_table(spark, o_table, schemas.OUTCOMES, f"{store}/outcomes")
+    common.ensure_epoch_table(spark, v_table, schemas.VACCINATIONS, f"{store}/vaccinations")
     query = vaccination.VIEW_SQL.format(outcomes=o_table, vaccinations=v_table)
     publish_view(spark, name, LIVE_SQL.format(query=query), persistent=True)
     o = common.read_stream(spark, outcomes_source, schemas.OUTCOMES, max_files_per_trigger)
@@ -72,9 +56,9 @@ def start_vaccination_progress(spark: SparkSession, outcomes_source: str, doses_
     both = _tagged(o, "o").unionByName(_tagged(v, "v"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        _append_epoch(batch.filter(F.col(SIDE) == "o").select(*schemas.OUTCOMES.fieldNames()),
+        common.insert_epoch(batch.filter(F.col(SIDE) == "o").select(*schemas.OUTCOMES.fieldNames()),
                       epoch, o_table)
-        _append_epoch(batch.filter(F.col(SIDE) == "v").select(*schemas.VACCINATIONS.fieldNames()),
+        common.insert_epoch(batch.filter(F.col(SIDE) == "v").select(*schemas.VACCINATIONS.fieldNames()),
                       epoch, v_table)
 
     writer = both.writeStream.outputMode("append").foreachBatch(sink)
