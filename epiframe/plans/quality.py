@@ -167,9 +167,12 @@ def aggregate_consistency(outcomes: DataFrame) -> DataFrame:
     summed = by_continent.unionByName(world)
     regions = countries.select("region").distinct().unionByName(
         dated.sparkSession.range(1).select(F.lit("World").alias("region"))).distinct()
-    aggregates = dated.filter(F.col("continent").isNull() | continent_scope("blank"))
-    reported = (aggregates.join(regions, aggregates["location"] == regions["region"], "inner")
-                .groupBy("region", "date").agg(F.sum("new_cases").alias("reported_new_cases")))
+    # Sum the aggregate rows per (location, date) before matching them to
+    # regions, so the join on location sees at most one row per day.
+    aggregates = (dated.filter(F.col("continent").isNull() | continent_scope("blank"))
+                  .groupBy(F.col("location").alias("region"), "date")
+                  .agg(F.sum("new_cases").alias("reported_new_cases")))
+    reported = aggregates.join(regions, "region", "left_semi")
     both = reported.join(summed, ["region", "date"], "full_outer")
     return both.select(
         "region", "date", "reported_new_cases", "summed_new_cases",

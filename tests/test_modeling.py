@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from epiframe.operators.isotonic import pool_adjacent_violators
@@ -70,8 +71,9 @@ def test_monotone_on_odd_table_is_non_decreasing_and_keeps_the_mean(spark, data_
         assert math.isclose(fitted_sum[loc], s, rel_tol=1e-9)
 
 
-def test_quantiles_within_rank_tolerance(spark, data_dir):
-    o = tables.read_outcomes(spark, os.path.join(data_dir, "sf0.01"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_rank_tolerance(spark, data_dir, folder):
+    o = tables.read_outcomes(spark, os.path.join(data_dir, folder))
     got = {r.continent: r for r in modeling.approx_infection_pct_quantiles(o).collect()}
     rows = (o.filter((F.rtrim("continent") != "") & (F.col("population") > 0)
                      & F.col("total_cases").isNotNull())
