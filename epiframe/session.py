@@ -57,12 +57,15 @@ def build_session(app_name: str = "epiframe", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for snapshots, staging tables and stream state.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the session
-    leaves it unset (a local test session) is a private folder created and
-    set, both in the SQL conf and as the RDD checkpoint folder.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode
+    session that leaves it unset gets a private folder, set both in the SQL
+    conf and as the RDD checkpoint folder; on a cluster an unset folder is
+    an error, since a machine-local folder is not visible to executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="epiframe-")
         spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
