@@ -105,3 +105,18 @@ def test_upsert_on_odd_tables_is_idempotent(spark, data_dir):
     merged_keys = fp.latest_reports(valid, ["location", "date"]).select("location", "date")
     dup = keys.join(merged_keys, ["location", "date"]).groupBy("location", "date").count()
     assert dup.filter("count > 1").count() == 0
+
+
+def test_latest_report_breaks_arrival_ties_by_report_id(spark):
+    # Two made-up reports of one key arriving at the same moment.
+    same = T(2021, 1, 6, 8)
+    lines = [(10, same, "Asia", "Cland", "2021-01-04", "1", "5", "5", "0", "0"),
+             (11, same, "Asia", "Cland", "2021-01-04", "1", "7", "7", "0", "0"),
+             (9, T(2021, 1, 7, 8), "Asia", "Cland", "2021-01-05", "1", "8", "1", "0", "0")]
+    valid, _ = feeds.split_feed(spark.createDataFrame(lines, schemas.OUTCOME_FEED),
+                                feeds.OUTCOME_FEED)
+    winners = {r.date.day: r.total_cases for r in
+               fp.latest_reports(valid, ["location", "date", "total_cases"]).collect()}
+    assert winners == {4: 7, 5: 8}
+    revisions = fp.feed_revisions(valid).collect()
+    assert [(r.reports, r.first_new_cases, r.last_new_cases) for r in revisions] == [(2, 5, 7)]
