@@ -4,6 +4,10 @@ Report lines are deduplicated on report_id across the whole stream (the
 state store remembers every id seen, so copies that arrive far apart are
 still dropped).  Each micro-batch is then split as in batch ingestion:
 valid rows go to the typed table, invalid lines to the quarantine table.
+
+For merging into the panel, each micro-batch also folds its valid reports
+into a compact winners table (the latest report per key so far), and the
+merged panel is a catalog view over the base panel and that table.
 """
 
 from __future__ import annotations
