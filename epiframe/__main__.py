@@ -6,7 +6,8 @@ or with spark-submit on a cluster (the package shipped as a zip):
 
     spark-submit --py-files epiframe.zip epiframe/__main__.py <analysis> <tables_dir> --output PATH
 
-Without ``--output`` the first rows are shown.  ``--list`` prints the
+Without ``--output`` the first rows are shown; the output folder must be
+new.  ``--list`` prints the
 available analyses.
 """
 
@@ -46,9 +47,9 @@ def main(argv=None) -> None:
     if not args.output:
         result.show(20, truncate=False)
     elif args.format == "csv":
-        result.write.mode("overwrite").options(**CSV_OPTIONS).csv(args.output)
+        result.write.options(**CSV_OPTIONS).csv(args.output)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
 
 
 if __name__ == "__main__":

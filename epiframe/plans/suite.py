@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.operators.staging import publish_table
 from epiframe.plans import exploration, vaccination
 
 # The dashboard extracts and the analyses that compute them.
@@ -67,21 +69,25 @@ def run_all_analyses(spark: SparkSession, outcomes: DataFrame, vaccinations: Dat
     return reduce(DataFrame.unionByName, counts)
 
 
-def export_extracts(outcomes: DataFrame, out_dir: str) -> DataFrame:
+def export_extracts(outcomes: DataFrame, out_dir: str, version: str | None = None,
+                    table_prefix: str = "extract_") -> DataFrame:
     """Write the four dashboard extracts under ``out_dir`` and return
     (extract, rows) counted from the written Parquet.
 
-    Each extract goes to ``<out_dir>/<extract>/parquet`` and, for tools that
-    read text, ``<out_dir>/<extract>/csv`` (see CSV_OPTIONS); earlier output
-    of the same extract is replaced.
+    Each run writes ``<out_dir>/<extract>/<version>/parquet`` and, for tools
+    that read text, ``.../csv`` (see CSV_OPTIONS), then switches catalog
+    table ``<table_prefix><extract>`` to the new Parquet folder: the new
+    output replaces the earlier one for every reader in one catalog step,
+    and no earlier file is deleted.  ``version`` defaults to a new unique
+    name.
     """
     spark = outcomes.sparkSession
+    version = version or uuid.uuid4().hex
     counts = []
     for name, build in EXTRACTS.items():
-        df = build(outcomes)
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}/parquet")
-        stored = spark.read.parquet(f"{out_dir}/{name}/parquet")
-        stored.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/{name}/csv")
+        folder = f"{out_dir}/{name}/{version}"
+        stored = publish_table(build(outcomes), f"{table_prefix}{name}", f"{folder}/parquet")
+        stored.write.options(**CSV_OPTIONS).csv(f"{folder}/csv")
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("extract"), "rows"))
     return reduce(DataFrame.unionByName, counts)

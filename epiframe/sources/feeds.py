@@ -88,9 +88,10 @@ def split_feed(feed: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]:
 def load_feed(feed: DataFrame, kind: FeedKind, typed_path: str,
               quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the valid rows as a typed Parquet table and the quarantined
-    raw lines beside it, then return both as read back from storage."""
+    raw lines beside it, then return both as read back from storage.  Both
+    paths must be new: existing data is never replaced."""
     valid, rejected = split_feed_lines(feed, kind)
     spark = feed.sparkSession
-    valid.write.mode("overwrite").parquet(typed_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.parquet(typed_path)
+    rejected.write.parquet(quarantine_path)
     return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)

@@ -86,7 +86,8 @@ def convert_text_panel(text: DataFrame, panel: str, date_format: str | None = No
 
 
 def write_text(df: DataFrame, path: str, null_marker: str = NULL_MARKER) -> None:
-    """Write a panel as CSV text with a header and the NULL marker."""
-    (df.write.mode("overwrite").option("header", "true").option("nullValue", null_marker)
+    """Write a panel as CSV text with a header and the NULL marker to a new
+    folder."""
+    (df.write.option("header", "true").option("nullValue", null_marker)
      .option("quoteAll", "true").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -12,21 +12,26 @@ def test_export_round_trips_parquet_and_csv(spark, scratch):
         ("", None, fixtures.D(2021, 1, 4), 10, 1, 1, 0, 4),
     ]
     o = fixtures.outcomes(spark, rows)
-    counts = {r.extract: r.rows for r in suite.export_extracts(o, scratch).collect()}
+    counts = {r.extract: r.rows for r in
+              suite.export_extracts(o, scratch, version="v1", table_prefix="t_").collect()}
     for name, build in suite.EXTRACTS.items():
         want = build(o)
         assert counts[name] == want.count()
-        stored = spark.read.parquet(f"{scratch}/{name}/parquet")
+        stored = spark.read.parquet(f"{scratch}/{name}/v1/parquet")
         assert stored.schema == want.schema
         assert_same_rows(stored.collect(), want.collect(), name)
-        text = suite.read_extract_csv(spark, f"{scratch}/{name}/csv", want.schema)
+        text = suite.read_extract_csv(spark, f"{scratch}/{name}/v1/csv", want.schema)
         assert_same_rows(text.collect(), want.collect(), name + " csv")
     deaths = {r.location: r.total_deaths for r in
-              suite.read_extract_csv(spark, f"{scratch}/region_deaths/csv",
+              suite.read_extract_csv(spark, f"{scratch}/region_deaths/v1/csv",
                                      suite.EXTRACTS["region_deaths"](o).schema).collect()}
     assert deaths[" Padded "] is None and deaths[""] == 3 and None not in deaths
-    again = {r.extract: r.rows for r in suite.export_extracts(o, scratch).collect()}
-    assert again == counts
+    smaller = fixtures.outcomes(spark, fixtures.OUTCOME_ROWS[:3])
+    again = {r.extract: r.rows for r in
+             suite.export_extracts(smaller, scratch, version="v2", table_prefix="t_").collect()}
+    assert spark.table("t_infection_series").count() == again["infection_series"] == 3
+    assert spark.read.parquet(f"{scratch}/infection_series/v1/parquet").count() == \
+        counts["infection_series"]
 
 
 def test_run_all_counts_each_analysis(spark, scratch):
