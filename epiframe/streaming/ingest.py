@@ -36,9 +36,11 @@ def start_feed_ingestion(spark: SparkSession, feed: str, source: str, typed_path
     unique = lines.dropDuplicates(["report_id"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
         valid, rejected = feeds.split_feed_lines(batch, kind)
         common.write_epoch(valid, epoch, typed_path)
         common.write_epoch(rejected, epoch, quarantine_path)
+        batch.unpersist()
 
     writer = unique.writeStream.outputMode("append").foreachBatch(sink)
     return common.run(writer, checkpoint, available_now)
@@ -103,6 +105,7 @@ def start_panel_upsert(spark: SparkSession, source: str, base_ref: str, base: st
     cols = ", ".join(schemas.OUTCOMES.fieldNames())
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
         valid, rejected = feeds.split_feed_lines(batch, kind)
         common.write_epoch(valid, epoch, f"{base}/typed")
         common.write_epoch(rejected, epoch, f"{base}/quarantine")
@@ -115,6 +118,7 @@ def start_panel_upsert(spark: SparkSession, source: str, base_ref: str, base: st
         publish_view(session, view, LIVE_PANEL_SQL.format(cols=cols, base=base_ref,
                                                           winners=winners_table),
                      persistent=True)
+        batch.unpersist()
 
     writer = unique.writeStream.outputMode("append").foreachBatch(sink)
     return common.run(writer, checkpoint, available_now)

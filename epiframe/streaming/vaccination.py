@@ -56,10 +56,12 @@ def start_vaccination_progress(spark: SparkSession, outcomes_source: str, doses_
     both = _tagged(o, "o").unionByName(_tagged(v, "v"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        common.insert_epoch(batch.filter(F.col(SIDE) == "o").select(*schemas.OUTCOMES.fieldNames()),
-                      epoch, o_table)
-        common.insert_epoch(batch.filter(F.col(SIDE) == "v").select(*schemas.VACCINATIONS.fieldNames()),
-                      epoch, v_table)
+        batch.persist()
+        outcomes_rows = batch.filter(F.col(SIDE) == "o").select(*schemas.OUTCOMES.fieldNames())
+        dose_rows = batch.filter(F.col(SIDE) == "v").select(*schemas.VACCINATIONS.fieldNames())
+        common.insert_epoch(outcomes_rows, epoch, o_table)
+        common.insert_epoch(dose_rows, epoch, v_table)
+        batch.unpersist()
 
     writer = both.writeStream.outputMode("append").foreachBatch(sink)
     return common.run(writer, checkpoint, available_now)
