@@ -89,9 +89,13 @@ def load_feed(feed: DataFrame, kind: FeedKind, typed_path: str,
               quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the valid rows as a typed Parquet table and the quarantined
     raw lines beside it, then return both as read back from storage.  Both
-    paths must be new: existing data is never replaced."""
-    valid, rejected = split_feed_lines(feed, kind)
+    paths must be new: existing data is never replaced.  The deduplicated
+    lines are kept (memory, then disk) for the two writes, so the feed is
+    shuffled once."""
+    unique = feed.dropDuplicates(["report_id"]).persist()
+    valid, rejected = split_feed_lines(unique, kind)
     spark = feed.sparkSession
     valid.write.parquet(typed_path)
     rejected.write.parquet(quarantine_path)
+    unique.unpersist()
     return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)
