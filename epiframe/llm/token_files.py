@@ -96,7 +96,7 @@ def write_token_blocks(documents: DataFrame, path: str, tokenizer_path: str, end
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                              text_or_empty().alias("text"))
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    order = [F.col("doc_id").asc_nulls_first(), F.octet_length("text")]
     (texts.repartitionByRange(shuffle_partitions(documents.sparkSession), *order)
      .sortWithinPartitions(*order)
      .mapInArrow(encode, BLOCK_SCHEMA)

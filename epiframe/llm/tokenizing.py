@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
 
 import numpy as np
 
@@ -61,12 +61,15 @@ class WordEncoder:
                 new.add(word)
         others, tokenize = [], self.tokenizer.model.tokenize
         for word in new:
-            text = word.decode()
-            if _LATIN.fullmatch(text):
-                ids = [token.id for token in tokenize(text.lower().translate(self.spelling))]
-                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            if not word.isalpha():              # not ASCII letters alone
+                text = word.decode()
+                if not _LATIN.fullmatch(text):
+                    others.append(word)
+                    continue
+                text = text.lower().translate(self.spelling)
             else:
-                others.append(word)
+                text = word.decode()
+            known[word] = array("I", [token.id for token in tokenize(text)]).tobytes()
         known.update(zip(others, self._encode_whole([word.decode() for word in others])))
         for word, (stem, tail) in parts.items():
             known[word] = known[stem] + known[tail]
