@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.session import shared_root
+from epiframe.session import run_folder
 from epiframe.sources.tables import table_path
 
 #: A word: a longest run of characters other than ASCII white space.
@@ -17,10 +17,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """The same rows read from a reliable checkpoint in the shared folder,
-    so that a lost executor does not repeat the work before it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The same rows read from a table written in the shared folder, so that
+    a lost executor does not repeat the work before it.  Unlike a checkpoint
+    of the plan, a table tells the planner its true size, also in loops."""
+    path = run_folder(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

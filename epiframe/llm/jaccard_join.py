@@ -58,19 +58,24 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     found, firsts = windows(hashes, counts, SHINGLE)
     ends = np.cumsum(counts)
     bounds = np.searchsorted(firsts, np.concatenate([[0], ends]))
-    sets = []
-    for i, n in enumerate(counts.tolist()):
-        if n >= SHINGLE:
-            sets.append(np.unique(found[bounds[i]:bounds[i + 1]]))
-        elif n:
-            whole = np.uint64(n)
-            for value in hashes[ends[i] - n:ends[i]]:
-                whole = mix(np.array([whole ^ value]))[0]
-            sets.append(np.array([whole], np.uint64))
-        else:
-            sets.append(np.zeros(0, np.uint64))
-    return (np.concatenate(sets) if sets else np.zeros(0, np.uint64),
-            np.array([len(s) for s in sets], np.int64))
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        found[start:stop].sort()
+    fresh = np.ones(len(found), bool)
+    fresh[1:] = (found[1:] != found[:-1]) | (owners[1:] != owners[:-1])
+    found, owners = found[fresh], owners[fresh]
+    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    if len(short):
+        whole = []
+        for i in short:
+            value = np.uint64(counts[i])
+            for word in hashes[ends[i] - counts[i]:ends[i]]:
+                value = mix(np.array([value ^ word]))[0]
+            whole.append(value)
+        places = np.searchsorted(owners, short)
+        found = np.insert(found, places, np.array(whole, np.uint64))
+        owners = np.insert(owners, places, short)
+    return found, np.bincount(owners, minlength=len(texts)).astype(np.int64)
 
 
 def _packed(targets: np.ndarray, kind: int, keys: np.ndarray, sizes: np.ndarray,
@@ -78,7 +83,7 @@ def _packed(targets: np.ndarray, kind: int, keys: np.ndarray, sizes: np.ndarray,
     """Postings as one row per target; a text's postings there form a run."""
     if not len(hashes):
         return
-    order = np.argsort(targets, kind="stable")
+    order = np.argsort(targets.astype(np.uint16) if targets.max() < 1 << 16 else targets, kind="stable")
     targets, keys, sizes, hashes = targets[order], keys[order], sizes[order], hashes[order]
     first = np.flatnonzero(np.diff(targets, prepend=targets[0] - 1))
     rows = []
@@ -152,7 +157,7 @@ def _deal(texts: DataFrame, parts: int) -> DataFrame:
         if held:
             yield from close(held)
 
-    return texts.mapInArrow(shingle, PACKED).repartitionById(parts, F.col("target"))
+    return texts.select("text_hash", "text").mapInArrow(shingle, PACKED).repartitionById(parts, F.col("target"))
 
 
 def _keep_shared(packed: DataFrame, parts: int) -> DataFrame:
@@ -229,6 +234,8 @@ def divide_skip_links(keys: list[int], sizes: np.ndarray, sets: list[np.ndarray]
     component = np.arange(len(sets))
     links = []
     for x in np.flatnonzero(searching):
+        if (component == component[x]).all():
+            break
         own = lists[bounds[x]:bounds[x + 1]]
         own = own[np.argsort(spread[own])]
         required = _required(int(sizes[x]), percent)

@@ -36,8 +36,8 @@ CLASSES = 256           # symbols WORDS .. WORDS + CLASSES - 1
 END = WORDS + CLASSES
 SYMBOLS = END + 1
 DIMS = 16
-BATCH = 4096
-NOISE = 128
+BATCH = 16384
+NOISE = 64
 PART = 1 << 21
 SAMPLE_TEXTS = 2000
 #: Pieces in which tasks hand over their models.
@@ -75,12 +75,8 @@ def _contexts(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _add_rows(shape: tuple[int, int], rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sums of the values' rows by index."""
-    order = np.argsort(rows, kind="stable")
-    ranked = rows[order]
-    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    out = np.zeros(shape, np.float32)
-    out[ranked[starts]] = np.add.reduceat(values[order], starts, axis=0)
-    return out
+    columns = np.ascontiguousarray(values.T)
+    return np.stack([np.bincount(rows, column, shape[0]) for column in columns], axis=1).astype(np.float32)
 
 
 class LogBilinear:
@@ -112,9 +108,9 @@ class LogBilinear:
             drawn = rng.choice(SYMBOLS, NOISE, p=self.noise)
             right = np.einsum("ij,ij->i", context, target[word]) - log_noise[word]
             wrong = context @ target[drawn].T - log_noise[drawn]
-            sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-            push = (sigmoid(right) - 1)[:, None] / len(word)
-            pull = sigmoid(wrong) / len(word)
+            sigmoid = lambda x: 1 / (1 + np.exp(np.minimum(-x, 60)))
+            push = (sigmoid(right) - 1)[:, None] / np.float32(len(word))
+            pull = sigmoid(wrong) / np.float32(len(word))
             back = push * target[word] + pull @ target[drawn]
             back[:, DIMS] = 0                # the weights of the bias stay
             to_target = _add_rows(target.shape, word, push * context)
