@@ -1,14 +1,16 @@
 """Run one analysis from the command line.
 
     python -m epiframe <analysis> <tables_dir> [--output PATH] [--format parquet|csv]
+                       [--pattern NAME] [--state-dir PATH]
 
 or with spark-submit on a cluster (the package shipped as a zip):
 
     spark-submit --py-files epiframe.zip epiframe/__main__.py <analysis> <tables_dir> --output PATH
 
 Without ``--output`` the first rows are shown; the output folder must be
-new.  ``--list`` prints the
-available analyses.
+new.  ``--pattern`` sets the name pattern of the reports that take one;
+``--state-dir`` lets a streaming job go on where its last run stopped.
+``--list`` prints the available analyses.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import argparse
 import inspect
 
 from epiframe import jobs, session
-from epiframe.plans.suite import CSV_OPTIONS
+from epiframe.plans.suite import CSV_OPTIONS, csv_text
 
 
 def analyses() -> dict:
@@ -33,6 +35,8 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--pattern")
+    parser.add_argument("--state-dir")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = analyses()
@@ -42,12 +46,17 @@ def main(argv=None) -> None:
         return
     if args.analysis not in available or not args.tables_dir:
         parser.error(f"unknown analysis {args.analysis!r} or missing tables_dir")
+    job = available[args.analysis]
+    options = {name: value for name, value in (("pattern", args.pattern), ("state_dir", args.state_dir))
+               if value is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters:
+        parser.error(f"{args.analysis} takes no {', '.join(sorted(unknown))}")
     spark = session.build_session()
-    result = available[args.analysis](spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **options)
     if not args.output:
         result.show(20, truncate=False)
     elif args.format == "csv":
-        result.write.options(**CSV_OPTIONS).csv(args.output)
+        csv_text(result).write.options(**CSV_OPTIONS).csv(args.output)
     else:
         result.write.parquet(args.output)
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted spellings of a reporting day: ISO (2021-03-04) and US (3/4/2021,
 # month and day with one or two digits).
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def parse_report_date(text) -> Column:

@@ -25,7 +25,7 @@ def percent(numerator, denominator) -> Column:
 
 # A count text is an optional minus and ASCII digits, optionally followed by
 # a point and zeros only, once the surrounding spaces are removed.
-COUNT_PATTERN = r"^-?[0-9]+(\.0+)?$"
+COUNT_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 
 
 def parse_count(text) -> tuple[Column, Column]:

@@ -48,5 +48,6 @@ def not_in_ignoring_case(column: str, values=EXCLUDED_AGGREGATES) -> Column:
 
 
 def name_matches(pattern: str, column: str = "location") -> Column:
-    """SQL LIKE pattern ('%' any run, '_' one character), ignoring case."""
-    return F.col(column).ilike(pattern)
+    """A name pattern, ignoring case: '%' is any run, '_' one character and
+    every other character, a backslash too, stands for itself."""
+    return F.col(column).ilike(pattern.replace("\\", "\\\\"))

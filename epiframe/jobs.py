@@ -29,6 +29,11 @@ def _v(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_vaccinations(spark, tables_dir)
 
 
+def _ref(tables_dir: str, name: str) -> str:
+    """A table as SQL names it."""
+    return f"parquet.`{tables.table_path(tables_dir, name)}`"
+
+
 # --- the exploration analyses -------------------------------------------
 
 def country_rows(spark, tables_dir):
@@ -95,9 +100,8 @@ def vaccination_progress_staged(spark, tables_dir):
 
 def vaccination_progress_view(spark, tables_dir):
     """Running doses published as a view over the two tables."""
-    o_ref = f"parquet.`{tables.table_path(tables_dir, tables.OUTCOMES)}`"
-    v_ref = f"parquet.`{tables.table_path(tables_dir, tables.VACCINATIONS)}`"
-    return vaccination.vaccination_progress_view(spark, o_ref, v_ref)
+    return vaccination.vaccination_progress_view(
+        spark, _ref(tables_dir, tables.OUTCOMES), _ref(tables_dir, tables.VACCINATIONS), persistent=True)
 
 
 def extract_global_totals(spark, tables_dir):
@@ -300,8 +304,9 @@ def anomalous_report_detection(spark, tables_dir):
 
 def run_all_analyses(spark, tables_dir):
     """Row count of every exploration analysis over one snapshot."""
-    location = session.run_folder(spark, "staging", vaccination.STAGING_TABLE)
-    return suite.run_all_analyses(spark, _o(spark, tables_dir), _v(spark, tables_dir), location)
+    return suite.run_all_analyses(
+        spark, _o(spark, tables_dir), _v(spark, tables_dir), session.run_folder(spark, "analyses"),
+        _ref(tables_dir, tables.OUTCOMES), _ref(tables_dir, tables.VACCINATIONS))
 
 
 def export_extracts(spark, tables_dir, out_dir=None):
@@ -311,12 +316,21 @@ def export_extracts(spark, tables_dir, out_dir=None):
 
 
 # --- streaming jobs -------------------------------------------------------
-# Each runs its stream over everything present (available-now trigger) with
-# a fresh checkpoint, waits for it, and returns the maintained result.
+# Each runs its stream over everything present (available-now trigger), waits
+# for it, and returns the maintained result.  With a state_dir the job goes on
+# where its last run stopped, reading new files only, and its result is the
+# catalog view <result>_live.  Without one every run is a new job.
+
+def _state(spark, state_dir, result):
+    """The job's folder and the name of its live result."""
+    if state_dir:
+        return f"{state_dir.rstrip('/')}/{result}", f"{result}_live"
+    base = session.run_folder(spark, "streams", result)
+    return base, f"{result}_live_{base.rsplit('/', 1)[-1]}"
+
 
-def _maintained(spark, tables_dir, analysis):
-    base = session.run_folder(spark, "streams", analysis)
-    name = f"{analysis}_live_{base.rsplit('/', 1)[-1]}"
+def _maintained(spark, tables_dir, analysis, state_dir):
+    base, name = _state(spark, state_dir, analysis)
     query = aggregates.start_maintained_result(
         spark, analysis, tables.table_glob(tables_dir, tables.OUTCOMES),
         f"{base}/result", f"{base}/checkpoint", name=name)
@@ -324,28 +338,28 @@ def _maintained(spark, tables_dir, analysis):
     return spark.table(name)
 
 
-def stream_global_totals(spark, tables_dir):
+def stream_global_totals(spark, tables_dir, state_dir=None):
     """Country totals and pooled fatality kept current over a stream."""
-    return _maintained(spark, tables_dir, "global_totals")
+    return _maintained(spark, tables_dir, "global_totals", state_dir)
 
 
-def stream_region_deaths(spark, tables_dir):
+def stream_region_deaths(spark, tables_dir, state_dir=None):
     """Summed deaths per regional aggregate kept current over a stream."""
-    return _maintained(spark, tables_dir, "region_deaths")
+    return _maintained(spark, tables_dir, "region_deaths", state_dir)
 
 
-def stream_peak_infection(spark, tables_dir):
+def stream_peak_infection(spark, tables_dir, state_dir=None):
     """Peak infection per location and population kept current."""
-    return _maintained(spark, tables_dir, "peak_infection")
+    return _maintained(spark, tables_dir, "peak_infection", state_dir)
 
 
-def stream_peak_deaths_by_continent(spark, tables_dir):
+def stream_peak_deaths_by_continent(spark, tables_dir, state_dir=None):
     """Highest single-row deaths per continent kept current."""
-    return _maintained(spark, tables_dir, "peak_deaths_by_continent")
+    return _maintained(spark, tables_dir, "peak_deaths_by_continent", state_dir)
 
 
-def _stream_ingest(spark, tables_dir, feed):
-    base = session.run_folder(spark, "streams", feed)
+def _stream_ingest(spark, tables_dir, feed, state_dir):
+    base, _ = _state(spark, state_dir, feed)
     query = stream_ingest.start_feed_ingestion(
         spark, feed, tables.table_glob(tables_dir, feed), f"{base}/typed",
         f"{base}/quarantine", f"{base}/checkpoint")
@@ -353,35 +367,32 @@ def _stream_ingest(spark, tables_dir, feed):
     return f"{base}/typed"
 
 
-def stream_ingest_outcome_feed(spark, tables_dir):
+def stream_ingest_outcome_feed(spark, tables_dir, state_dir=None):
     """Case reports loaded continuously, invalid lines quarantined."""
-    typed = _stream_ingest(spark, tables_dir, "outcome_feed")
+    typed = _stream_ingest(spark, tables_dir, "outcome_feed", state_dir)
     return stream_ingest.read_ingested(spark, "outcome_feed", typed)
 
 
-def stream_ingest_vaccination_feed(spark, tables_dir):
+def stream_ingest_vaccination_feed(spark, tables_dir, state_dir=None):
     """Dose reports loaded continuously, invalid lines quarantined."""
-    typed = _stream_ingest(spark, tables_dir, "vaccination_feed")
+    typed = _stream_ingest(spark, tables_dir, "vaccination_feed", state_dir)
     return stream_ingest.read_ingested(spark, "vaccination_feed", typed)
 
 
-def stream_upsert_outcome_reports(spark, tables_dir):
+def stream_upsert_outcome_reports(spark, tables_dir, state_dir=None):
     """Outcomes panel merged with case reports as they stream in, read
     through the live panel view."""
-    base = session.run_folder(spark, "streams", "outcome_upsert")
-    winners = f"outcome_report_winners_{base.rsplit('/', 1)[-1]}"
+    base, name = _state(spark, state_dir, "outcomes")
     query = stream_ingest.start_panel_upsert(
-        spark, tables.table_glob(tables_dir, "outcome_feed"),
-        f"parquet.`{tables.table_path(tables_dir, tables.OUTCOMES)}`", base,
-        f"{base}/checkpoint", winners, "outcomes_live")
+        spark, tables.table_glob(tables_dir, "outcome_feed"), _ref(tables_dir, tables.OUTCOMES), base,
+        f"{base}/checkpoint", f"{name}_reports", name)
     query.awaitTermination()
-    return spark.table("outcomes_live")
+    return spark.table(name)
 
 
-def stream_vaccination_progress(spark, tables_dir):
+def stream_vaccination_progress(spark, tables_dir, state_dir=None):
     """Running doses kept current while both panels stream in."""
-    base = session.run_folder(spark, "streams", "vaccination_progress")
-    name = f"vaccination_progress_live_{base.rsplit('/', 1)[-1]}"
+    base, name = _state(spark, state_dir, "vaccination_progress")
     query = stream_vaccination.start_vaccination_progress(
         spark, tables.table_glob(tables_dir, tables.OUTCOMES),
         tables.table_glob(tables_dir, tables.VACCINATIONS), f"{base}/store",
@@ -390,6 +401,16 @@ def stream_vaccination_progress(spark, tables_dir):
     return stream_vaccination.read_vaccination_progress(spark, name)
 
 
+def name_filtered_reports(spark, tables_dir, pattern=exploration.DEFAULT_PATTERN):
+    """Death peaks, totals, region deaths and infection series by name pattern."""
+    return exploration.name_filtered_reports(_o(spark, tables_dir), pattern)
+
+
+def deaths_per_million_by_country(spark, tables_dir):
+    """Highest deaths per million people per location and population."""
+    return exploration.deaths_per_million_by_country(_o(spark, tables_dir))
+
+
 def weekly_average_cases(spark, tables_dir):
     """Trailing 7-day average of daily cases and deaths per location."""
     return modeling.weekly_average_cases(_o(spark, tables_dir))

@@ -8,6 +8,8 @@ and break ties on their group keys so output order is repeatable.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,3 +193,35 @@ def location_filtered_report(outcomes: DataFrame, pattern: str = DEFAULT_PATTERN
     """The peak infection extract for locations matching ``pattern``,
     ignoring case; the filter runs before the aggregation."""
     return extract_peak_infection(outcomes.filter(name_matches(pattern)))
+
+
+def name_filtered_reports(outcomes: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Continent death peaks and the totals, region and series extracts for
+    locations matching ``pattern``, as one table told apart by ``report``;
+    columns that a report lacks are NULL."""
+    rows = outcomes.filter(name_matches(pattern))
+    reports = {
+        "peak_deaths_by_continent": (peak_deaths_by_continent(rows), {"deaths": "peak_deaths"}),
+        "extract_global_totals": (extract_global_totals(rows), {
+            "cases": "total_cases", "deaths": "total_deaths", "pct": "death_pct"}),
+        "extract_region_deaths": (extract_region_deaths(rows), {"deaths": "total_deaths"}),
+        "extract_infection_series": (extract_infection_series(rows), {
+            "cases": "peak_cases", "pct": "peak_infection_pct"}),
+    }
+    types = {"continent": "string", "location": "string", "population": "bigint", "date": "date",
+             "cases": "double", "deaths": "double", "pct": "double"}
+
+    def shaped(report: str, df: DataFrame, names: dict) -> DataFrame:
+        own = {column: names.get(column, column) for column in types}
+        return df.select(F.lit(report).alias("report"), *[
+            (F.col(own[c]) if own[c] in df.columns else F.lit(None)).cast(kind).alias(c)
+            for c, kind in types.items()])
+
+    return reduce(DataFrame.unionByName, [shaped(name, *report) for name, report in reports.items()])
+
+
+def deaths_per_million_by_country(outcomes: DataFrame, scope: str = "not_null") -> DataFrame:
+    """Highest cumulative deaths per million people per location and population."""
+    agg = (outcomes.filter(continent_scope(scope)).groupBy("location", "population")
+           .agg((F.max(ratio("total_deaths", "population")) * F.lit(1e6)).alias("deaths_per_million")))
+    return agg.orderBy(F.col("deaths_per_million").desc_nulls_last(), "location", "population")

@@ -57,38 +57,50 @@ def daily_series(outcomes: DataFrame, value: str) -> DataFrame:
 
 
 def case_trend_forecast(outcomes: DataFrame, horizon_days: int = 14,
-                        history_days: int = 28) -> DataFrame:
+                        half_life_days: float = 14.0) -> DataFrame:
     """Forecast each location's daily new cases for the next
     ``horizon_days`` days after its last reported day.
 
-    Fits log(1 + cases) = a + b * day by least squares over the last
-    ``history_days`` calendar days of the location's history (negative
-    corrections count as 0) and extrapolates the trend.  The fit uses
-    Spark's regression aggregates, so it is a partial/final hash aggregate
-    per location.  Output: location, last_date, forecast_date,
-    horizon_days, forecast_new_cases, growth_rate (daily, from the slope),
-    recent_mean (mean of the history window) and history_points."""
+    Fits log(1 + cases) = a + b * day by weighted least squares over the
+    location's whole history; a day's weight halves every ``half_life_days``
+    before the last one (negative corrections count as 0).  Each day of the
+    week then has its own level, the weighted mean of what the trend leaves
+    on that day.  All sums are built-in aggregates per location.  Output:
+    location, last_date, forecast_date, horizon_days, forecast_new_cases,
+    growth_rate (daily, from the slope), recent_mean (weighted mean of the
+    daily cases) and history_points."""
     daily = daily_series(outcomes, "new_cases").filter(F.col("value").isNotNull())
     last = daily.groupBy("location").agg(F.max("date").alias("last_date"))
-    window = (daily.join(last, "location")
-              .filter(F.col("date") > F.date_sub("last_date", history_days))
-              .withColumn("x", F.datediff("date", "last_date").cast("double"))
-              .withColumn("y", F.log1p(F.greatest(F.col("value"), F.lit(0.0)))))
-    fit = window.groupBy("location", "last_date").agg(
-        F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
-        F.avg(F.greatest(F.col("value"), F.lit(0.0))).alias("recent_mean"),
-        F.count(F.lit(1)).alias("history_points"))
-    horizons = F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_days")
-    ahead = fit.select("*", horizons)
-    slope = F.coalesce(F.col("slope"), F.lit(0.0))
-    level = F.coalesce(F.col("intercept"), F.log1p(F.col("recent_mean")))
-    forecast = F.greatest(F.expm1(level + slope * F.col("horizon_days")), F.lit(0.0))
+    cases = F.greatest(F.col("value"), F.lit(0.0))
+    history = (daily.join(last, "location")
+               .withColumn("x", F.datediff("date", "last_date").cast("double"))
+               .withColumn("y", F.log1p(cases))
+               .withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life_days)))
+    total = lambda column: F.sum(F.col("w") * column)
+    x, y = F.col("x"), F.col("y")
+    sums = history.groupBy("location", "last_date").agg(
+        F.sum("w").alias("sw"), total(x).alias("sx"), total(y).alias("sy"), total(x * x).alias("sxx"),
+        total(x * y).alias("sxy"), total(cases).alias("sc"), F.count(F.lit(1)).alias("history_points"))
+    spread = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when((F.col("history_points") > 1) & (spread > 0),
+                   (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread).otherwise(0.0)
+    fit = (sums.withColumn("slope", slope)
+           .withColumn("level", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("sw"))
+           .withColumn("recent_mean", F.col("sc") / F.col("sw"))
+           .select("location", "last_date", "slope", "level", "recent_mean", "history_points"))
+    rest = y - F.col("level") - F.col("slope") * x
+    weekdays = (history.join(fit.select("location", "slope", "level"), "location")
+                .groupBy("location", F.weekday("date").alias("weekday"))
+                .agg((total(rest) / F.sum("w")).alias("weekday_level")))
+    ahead = (fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_days"))
+             .withColumn("forecast_date", F.date_add("last_date", F.col("horizon_days")))
+             .withColumn("weekday", F.weekday("forecast_date"))
+             .join(weekdays, ["location", "weekday"], "left"))
+    forecast = F.expm1(F.col("level") + F.col("slope") * F.col("horizon_days")
+                       + F.coalesce("weekday_level", F.lit(0.0)))
     return ahead.select(
-        "location", "last_date",
-        F.date_add("last_date", F.col("horizon_days")).alias("forecast_date"),
-        F.col("horizon_days").cast("int").alias("horizon_days"),
-        forecast.alias("forecast_new_cases"),
-        F.expm1(slope).alias("growth_rate"),
+        "location", "last_date", "forecast_date", F.col("horizon_days").cast("int").alias("horizon_days"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_new_cases"), F.expm1("slope").alias("growth_rate"),
         "recent_mean", "history_points")
 
 

@@ -66,7 +66,7 @@ def continent_encoding(continent: str = "continent"):
     (other text starting or ending with a space) or named."""
     c = F.col(continent)
     return (F.when(c.isNull(), "null").when(c == "", "empty")
-            .when(c.rlike("^ +$"), "blank")
+            .when(c.rlike(r"^ +\z"), "blank")
             .when(c.startswith(" ") | c.endswith(" "), "padded")
             .otherwise("named"))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,10 +11,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Session settings the jobs are tuned for.  Adaptive execution re-plans
 # joins and coalesces shuffle partitions at runtime and splits skewed join
-# partitions (one location can hold a large share of the dose reports).  A
-# sort-merge join becomes a shuffled hash join only when every post-shuffle
-# partition of the build side is below the local-map threshold, a size
-# checked at runtime, which saves sorting both sides of the panel joins.
+# partitions (one location can hold a large share of the dose reports).
 # Streaming state (group aggregates, every report_id seen by the
 # deduplication) lives in RocksDB on local disk with changelog checkpoints,
 # so large state does not sit on the JVM heap.
@@ -23,7 +19,6 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(256 << 20),
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -57,16 +52,12 @@ def build_session(app_name: str = "epiframe", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for snapshots, staging tables and stream state.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode
-    session that leaves it unset gets a private folder, set both in the SQL
-    conf and as the RDD checkpoint folder; on a cluster an unset folder is
-    an error, since a machine-local folder is not visible to executors.
+    The cluster names it in ``spark.checkpoint.dir``.  A session that leaves
+    it unset works under its warehouse folder, which executors share too.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="epiframe-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:

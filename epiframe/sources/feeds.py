@@ -64,18 +64,19 @@ def quarantine_columns(kind: FeedKind) -> list[str]:
 def split_feed_lines(feed: DataFrame, kind: FeedKind) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, quarantined raw lines), one row per report_id.
 
-    Copies are dropped on the raw lines before parsing; the shuffle is on
-    report_id, which is spread evenly.  A quarantined line keeps its
+    Lines are parsed and told apart first, so that each side only shuffles
+    its own lines to drop copies; copies are identical, which makes this a
+    hash aggregate without a sort.  A quarantined line keeps its
     report_id, the first invalid count column, that column's text and every
     raw field of the line."""
-    parsed = _parsed(feed.dropDuplicates(["report_id"]), kind)
+    parsed = _parsed(feed, kind)
     typed_cols = [f.name for f in kind.typed.fields]
-    valid = parsed.filter(F.col("__bad_column").isNull()).select(*typed_cols)
+    valid = parsed.filter(F.col("__bad_column").isNull()).select(*typed_cols).distinct()
     rejected = (parsed.filter(F.col("__bad_column").isNotNull())
                 .withColumn("feed", F.lit(kind.name))
                 .withColumn("column", F.col("__bad_column"))
                 .withColumn("value", F.col("__bad_value"))
-                .select(*quarantine_columns(kind)))
+                .select(*quarantine_columns(kind)).distinct())
     return valid, rejected
 
 
@@ -89,13 +90,9 @@ def load_feed(feed: DataFrame, kind: FeedKind, typed_path: str,
               quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the valid rows as a typed Parquet table and the quarantined
     raw lines beside it, then return both as read back from storage.  Both
-    paths must be new: existing data is never replaced.  The deduplicated
-    lines are kept (memory, then disk) for the two writes, so the feed is
-    shuffled once."""
-    unique = feed.dropDuplicates(["report_id"]).persist()
-    valid, rejected = split_feed_lines(unique, kind)
+    paths must be new: existing data is never replaced."""
+    valid, rejected = split_feed_lines(feed, kind)
     spark = feed.sparkSession
     valid.write.parquet(typed_path)
     rejected.write.parquet(quarantine_path)
-    unique.unpersist()
     return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)

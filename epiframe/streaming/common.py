@@ -49,10 +49,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def ensure_epoch_table(spark: SparkSession, table: str, schema: T.StructType,
                        location: str) -> None:
-    """An epoch-partitioned Parquet catalog table at ``location``; epochs
-    written by an earlier run of the job are registered again."""
+    """An epoch-partitioned Parquet catalog table at ``location``, registered
+    anew with the epochs that earlier runs of the job have written there."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, {EPOCH} BIGINT) "
+    spark.sql(f"DROP TABLE IF EXISTS {table}")      # the files stay
+    spark.sql(f"CREATE TABLE {table} ({cols}, {EPOCH} BIGINT) "
               f"USING parquet PARTITIONED BY ({EPOCH}) LOCATION '{location}'")
     if path_exists(spark, location):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

@@ -12,12 +12,11 @@ merged panel is a catalog view over the base panel and that table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epiframe.operators.staging import publish_table, publish_view
+from epiframe.operators.staging import publish_view
 from epiframe.plans import feeds as feed_plans
 from epiframe.sources import feeds, schemas
 from epiframe.streaming import common
@@ -72,13 +71,15 @@ def merged_outcomes(panel: DataFrame, spark: SparkSession, typed_path: str) -> D
 
 
 # The live panel: base rows whose key has no accepted report, plus the
-# accepted report of every key.  Stored as view text, so each read sees the
-# winners table as last published.
+# accepted report of every key, as of the newest committed epoch.
 LIVE_PANEL_SQL = """
+WITH accepted AS (
+  SELECT {cols} FROM {winners} WHERE epoch = (SELECT max(epoch) FROM {winners})
+)
 SELECT {cols} FROM {base} AS b
-LEFT ANTI JOIN {winners} AS w ON b.location = w.location AND b.date = w.date
+LEFT ANTI JOIN accepted AS w ON b.location = w.location AND b.date = w.date
 UNION ALL
-SELECT {cols} FROM {winners}
+SELECT {cols} FROM accepted
 """
 
 
@@ -92,17 +93,21 @@ def start_panel_upsert(spark: SparkSession, source: str, base_ref: str, base: st
     split into valid rows and quarantined lines (written under ``base`` as
     epochs).  The valid rows are folded into ``winners_table``: per
     (location, date) the report with the latest received_at, then larger
-    report_id, among the earlier winners and the batch.  The new winners
-    go to a fresh folder and the table is switched to it, so the work per
-    batch follows the feed, not the panel, and a replayed batch folds in
-    the same reports again without changing the result.  ``view`` is the
-    merged panel: base rows of keys without a report plus the winners.
+    report_id, among the winners of the epoch before and the batch.  They are
+    stored as the batch's own epoch under ``base``, so a replayed batch only
+    replaces its own rows, and a job that starts in a new process, with an
+    empty catalog, finds the earlier winners again.  ``view`` is the merged
+    panel: base rows of keys without a report plus the newest winners.
     """
     kind, schema = KINDS["outcome_feed"]
     lines = common.read_stream(spark, source, schema, max_files_per_trigger)
     unique = lines.dropDuplicates(["report_id"])
     winner_cols = ["received_at", "report_id"] + schemas.OUTCOMES.fieldNames()
     cols = ", ".join(schemas.OUTCOMES.fieldNames())
+    winner_types = T.StructType([schemas.OUTCOME_REPORTS[c] for c in winner_cols])
+    common.ensure_epoch_table(spark, winners_table, winner_types, f"{base}/winners")
+    publish_view(spark, view, LIVE_PANEL_SQL.format(cols=cols, base=base_ref, winners=winners_table),
+                 persistent=True)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch.persist()
@@ -110,14 +115,11 @@ def start_panel_upsert(spark: SparkSession, source: str, base_ref: str, base: st
         common.write_epoch(valid, epoch, f"{base}/typed")
         common.write_epoch(rejected, epoch, f"{base}/quarantine")
         arriving = valid.select(*winner_cols)
-        session = batch.sparkSession
-        if session.catalog.tableExists(winners_table):
-            arriving = session.table(winners_table).select(*winner_cols).unionByName(arriving)
-        winners = feed_plans.latest_reports(arriving, winner_cols)
-        publish_table(winners, winners_table, f"{base}/winners/{epoch}-{uuid.uuid4().hex}")
-        publish_view(session, view, LIVE_PANEL_SQL.format(cols=cols, base=base_ref,
-                                                          winners=winners_table),
-                     persistent=True)
+        earlier = batch.sparkSession.table(winners_table).filter(F.col(common.EPOCH) < epoch)
+        newest = earlier.agg(F.max(common.EPOCH)).first()[0]
+        earlier = earlier.filter(F.col(common.EPOCH) == F.lit(newest)).select(*winner_cols)
+        winners = feed_plans.latest_reports(earlier.unionByName(arriving), winner_cols)
+        common.insert_epoch(winners, epoch, winners_table)
         batch.unpersist()
 
     writer = unique.writeStream.outputMode("append").foreachBatch(sink)

@@ -167,3 +167,18 @@ def test_trailing_statistics_match_rolling_windows(spark):
         assert np.allclose(g["value_stddev"].to_numpy(dtype=float), std, rtol=1e-6,
                            atol=1e-6, equal_nan=True)
         assert (g["value_points"].to_numpy() == count.to_numpy()).all()
+
+
+def test_forecast_follows_weekdays_and_recent_growth(spark):
+    # Made-up noisy series: a long flat past, then growth, with quiet Sundays.
+    rng, start = np.random.default_rng(2), D(2020, 6, 1)
+    level = [200.0] * 150 + [200 * 1.02 ** i for i in range(94)]
+    values = [v * (0.3 if (start + dt.timedelta(days=i)).weekday() == 6 else 1.1) * rng.normal(1, 0.05)
+              for i, v in enumerate(level)]
+    rows = [("Asia", "Weekly", start + dt.timedelta(days=i), 1, 0, int(v), 0, 0) for i, v in enumerate(values)]
+    found = modeling.case_trend_forecast(fixtures.outcomes(spark, rows[:-14])).collect()
+    assert {r.history_points for r in found} == {len(rows) - 14}
+    predicted = {r.forecast_date: r.forecast_new_cases for r in found}
+    errors = [abs(predicted[r[2]] - r[5]) / r[5] for r in rows[-14:]]
+    naive = [abs(rows[-15][5] - r[5]) / r[5] for r in rows[-14:]]
+    assert np.mean(errors) < 0.15 < np.mean(naive)

@@ -1,6 +1,6 @@
 """Running all analyses together and exporting the dashboard extracts."""
 
-from epiframe.plans import suite
+from epiframe.plans import suite, vaccination
 from tests import fixtures
 from tests.helpers import assert_same_rows
 
@@ -34,10 +34,26 @@ def test_export_round_trips_parquet_and_csv(spark, scratch):
         counts["infection_series"]
 
 
+def test_exported_csv_keeps_odd_names_and_replaces_earlier_rows(spark, scratch):
+    # Made-up names that could break a text format.
+    names = ["two\nlines", 'a "quoted" name', "\\N", "\\\\x", "comma, here"]
+    day = fixtures.D(2021, 1, 4)
+    rows = [("", name, day, 10, 1, 1, 0, k) for k, name in enumerate(names)]
+    suite.export_extracts(fixtures.outcomes(spark, rows), scratch, version="v1", table_prefix="odd_")
+    schema = spark.table("odd_region_deaths").schema
+    text = suite.read_extract_csv(spark, f"{scratch}/region_deaths/v1/csv", schema)
+    assert {r.location: r.total_deaths for r in text.collect()} == {n: k for k, n in enumerate(names)}
+    suite.export_extracts(fixtures.outcomes(spark, rows[:2]), scratch, version="v2", table_prefix="odd_")
+    assert spark.table("odd_region_deaths").count() == 2
+    assert spark.table("odd_region_deaths_csv").count() == 2
+
+
 def test_run_all_counts_each_analysis(spark, scratch):
-    o, v = fixtures.outcomes(spark), fixtures.vaccinations(spark)
-    got = {r.analysis: r.rows for r in
-           suite.run_all_analyses(spark, o, v, f"{scratch}/staging").collect()}
+    fixtures.outcomes(spark).write.parquet(f"{scratch}/o")
+    fixtures.vaccinations(spark).write.parquet(f"{scratch}/v")
+    o, v = spark.read.parquet(f"{scratch}/o"), spark.read.parquet(f"{scratch}/v")
+    got = {r.analysis: r.rows for r in suite.run_all_analyses(
+        spark, o, v, f"{scratch}/results", f"parquet.`{scratch}/o`", f"parquet.`{scratch}/v`").collect()}
     assert got == {
         "country_rows": 12, "key_series": 12, "case_fatality_daily": 3,
         "infection_rate_daily": 13, "peak_infection_by_country": 9,
@@ -48,3 +64,9 @@ def test_run_all_counts_each_analysis(spark, scratch):
         "extract_infection_series": 13}
     names = {t.name for t in spark.catalog.listTables()}
     assert {"vaccination_progress_snapshot", "vaccination_progress_view"} <= names
+    stored = spark.read.parquet(f"{scratch}/results/vaccination_progress")
+    assert_same_rows(stored.collect(), vaccination.vaccination_progress(o, v).collect(), "stored")
+    # The view shows rows that arrive after the run.
+    fixtures.vaccinations(spark, [("United States", fixtures.D(2021, 1, 2), 5)]).write.mode(
+        "append").parquet(f"{scratch}/v")
+    assert spark.table("vaccination_progress_view").count() == 9
