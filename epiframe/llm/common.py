@@ -21,7 +21,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     a lost executor does not repeat the work before it.  Unlike a checkpoint
     of the plan, a table tells the planner its true size, also in loops."""
     path = run_folder(df.sparkSession, "steps")
-    df.write.parquet(path)
+    # Unlike the default codec, zstd holds no direct buffers between files.
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
