@@ -144,6 +144,16 @@ def test_one_line_stays_of_each_group(spark, documents, rows, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_edited_copies_of_a_line_are_one_group(spark):
+    """Each copy has other words exchanged, and other lines share its start."""
+    copies = [edited(7, 80, [k % 80, (3 * k + 1) % 80]) for k in range(200)]
+    others = [text(7, 12) + " " + text(100 + k, 40) for k in range(20)]
+    rows = [(k, value.replace("\n", " ")) for k, value in enumerate(copies + others)]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {row["document"]["doc_id"] for row in found if row["document"]["text"]}
+    assert left == {0, *range(200, 220)}
+
+
 def test_quality_rules_count_exactly(documents, rows, nothing):
     def counts(value):
         found = WORD.findall(value or "")
