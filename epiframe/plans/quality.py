@@ -157,23 +157,18 @@ def aggregate_consistency(outcomes: DataFrame) -> DataFrame:
     Aggregate rows (continent NULL or blank) report a region when their
     location equals the region's name exactly.
     """
-    dated = outcomes.filter(F.col("date").isNotNull())
-    countries = dated.filter(continent_scope("named")).select(
-        trimmed("continent").alias("region"), "date", "new_cases")
-    by_continent = (countries.filter(F.col("region") != "World")
-                    .groupBy("region", "date").agg(F.sum("new_cases").alias("summed_new_cases")))
-    world = (countries.groupBy("date").agg(F.sum("new_cases").alias("summed_new_cases"))
-             .select(F.lit("World").alias("region"), "date", "summed_new_cases"))
-    summed = by_continent.unionByName(world)
-    regions = countries.select("region").distinct().unionByName(
-        dated.sparkSession.range(1).select(F.lit("World").alias("region"))).distinct()
-    # Sum the aggregate rows per (location, date) before matching them to
-    # regions, so the join on location sees at most one row per day.
-    aggregates = (dated.filter(F.col("continent").isNull() | continent_scope("blank"))
-                  .groupBy(F.col("location").alias("region"), "date")
-                  .agg(F.sum("new_cases").alias("reported_new_cases")))
-    reported = aggregates.join(regions, "region", "left_semi")
-    both = reported.join(summed, ["region", "date"], "full_outer")
-    return both.select(
+    country = F.coalesce(continent_scope("named"), F.lit(False))
+    regions = F.when(country, F.array_distinct(F.array(trimmed("continent"), F.lit("World")))) \
+        .otherwise(F.array("location"))
+    rows = (outcomes.filter(F.col("date").isNotNull())
+            .select("date", "new_cases", country.alias("country"), F.explode(regions).alias("region"))
+            .filter(F.col("region").isNotNull()))
+    sums = rows.groupBy("region", "date").agg(
+        F.sum(F.when(~F.col("country"), F.col("new_cases"))).alias("reported_new_cases"),
+        F.sum(F.when(F.col("country"), F.col("new_cases"))).alias("summed_new_cases"),
+        F.max("country").alias("has_members"))
+    # At most one row per day is left of each region here.
+    known = F.max("has_members").over(Window.partitionBy("region")) | (F.col("region") == "World")
+    return sums.withColumn("known", known).filter("known").select(
         "region", "date", "reported_new_cases", "summed_new_cases",
         (F.col("reported_new_cases") - F.col("summed_new_cases")).alias("difference"))

@@ -52,6 +52,35 @@ def test_audits(spark):
                  "unmatched_doses") == {("Aland", 2, 5), (None, 1, 2)}
 
 
+def test_series_audits(spark):
+    o = fixtures.outcomes(spark, ROWS + [("Asia", "Aland", D(2021, 1, 6), 200, 20, 4, 2, 0)])
+    assert found(quality.case_total_breaks(o), "location", "date", "total_cases", "expected_total_cases") == {
+        ("Aland", D(2021, 1, 6), 20, 18)}
+    assert found(quality.population_revisions(o), "location", "populations", "min_population",
+                 "max_population") == {("Aland", 2, 100, 200)}
+    assert found(quality.latest_status_by_country(o), "location", "last_date", "population", "total_cases",
+                 "total_deaths") == {("Aland", D(2021, 1, 6), 200, 20, 2), ("aland ", D(2021, 1, 1), 50, 5, 5),
+                                     ("Bland", D(2021, 1, 1), 0, 7, 3), ("World", D(2021, 1, 1), 1000, 22, 9)}
+    doses = fixtures.vaccinations(spark, [("ALAND", D(2021, 1, 1), 4), ("Bland", D(2021, 1, 1), 4)])
+    assert found(quality.location_spelling_variants(o, doses), "normalized_location", "location", "outcome_rows",
+                 "vaccination_rows") == {("aland", "Aland", 4, 0), ("aland", "aland ", 1, 0), ("aland", "ALAND", 0, 1)}
+
+
+def test_aggregates_against_their_members(spark):
+    o = fixtures.outcomes(spark, ROWS + [
+        (None, "Asia", D(2021, 1, 1), 150, 16, 16, 6, 6),
+        (" ", "Asia", D(2021, 1, 9), 150, 20, 3, 6, 0),           # no member reported that day
+        ("", "High income", D(2021, 1, 1), 9, 9, 9, 9, 9),        # a group without members here
+        ("", None, D(2021, 1, 1), 9, 9, 9, 9, 9)])
+    audit = quality.aggregate_consistency(o)
+    assert found(audit, *audit.columns) == {
+        ("Asia", D(2021, 1, 1), 16, 15, 1), ("Asia", D(2021, 1, 2), None, 5, None),
+        ("Asia", D(2021, 1, 5), None, -1, None), ("Asia", D(2021, 1, 9), 3, None, None),
+        ("Europe", D(2021, 1, 1), None, 14, None), ("World", D(2021, 1, 1), 22, 29, -7),
+        ("World", D(2021, 1, 2), None, 5, None), ("World", D(2021, 1, 5), None, -1, None)}
+    assert audit._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_name_patterns(spark):
     names = spark.createDataFrame([("a\\b",), ("a%b",), ("A\\Bc",), ("axb",)], "location string")
     assert found(names.filter(name_matches("a\\b%")), "location") == {("a\\b",), ("A\\Bc",)}
