@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from epiframe.llm import (jaccard_join, language_model, line_dedup, mixing, packing, quality_rules,
                           token_files)
 from pyspark.sql import functions as F
-from tests.llm.corpora import SCHEMA, edited, odd_documents, text
+from tests.llm.corpora import SCHEMA, edited, odd_documents, text, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -132,10 +132,10 @@ def test_split_neighbourhoods_lose_no_link(spark):
 
 
 def test_one_line_stays_of_each_group(spark, documents, rows, nothing):
-    pattern = re.compile(rf"(?<!\S)(?=(\S+\s*.{{0,{line_dedup.SHINGLE_TAIL}}}))")
+    shingles = lambda line: {line[i:i + 5] for i in range(max(1, len(line) - 4))}
     lines = list(dict.fromkeys(line.lower() for row in rows for line in (row[1] or "").split("\n")
                                if re.search(r"[^\s]", line)))
-    expected = len(set(linked([set(pattern.findall(line)) for line in lines])))
+    expected = len(set(linked([shingles(line) for line in lines])))
     found = line_dedup.dedup_lines(documents.dropDuplicates()).collect()
     assert len(found) == len(set(rows))
     left = [line for row in found for line in (row["document"]["text"] or "").split("\n") if line.strip()]
@@ -154,6 +154,15 @@ def test_edited_copies_of_a_line_are_one_group(spark):
     assert left == {0, *range(200, 220)}
 
 
+def test_one_edit_does_not_hide_a_copy_of_a_line(spark):
+    """Also in lines without spaces."""
+    solid = "".join(chr(0x4E00 + 7 * k) for k in range(60))
+    spaced = " ".join(words(3, 20))
+    rows = [(1, solid), (2, solid[:30] + "x" + solid[31:]), (3, spaced), (4, spaced.replace(words(3, 20)[9], "new", 1))]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["document"]["doc_id"] for row in found if row["document"]["text"]} == {1, 3}
+
+
 def test_quality_rules_count_exactly(documents, rows, nothing):
     def counts(value):
         found = WORD.findall(value or "")
