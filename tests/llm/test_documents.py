@@ -1,6 +1,7 @@
 """Document operators against plain statements of what they compute."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -163,6 +164,19 @@ def test_one_edit_does_not_hide_a_copy_of_a_line(spark):
     assert {row["document"]["doc_id"] for row in found if row["document"]["text"]} == {1, 3}
 
 
+def test_copies_are_found_among_many_lines_of_one_template(spark):
+    """Different notices share two thirds of their shingles, copies nearly all."""
+    notice = "this notice was sent to all members of the society on the day of the yearly meeting in the old town hall: "
+    rng = random.Random(5)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=28)) for _ in range(1500)]
+    rows = [(k, notice + name) for k, name in enumerate(names)]
+    rows += [(k + 1500, notice + name + "!") for k, name in enumerate(names)]
+    lines = spark.createDataFrame(rows, "number long, line string").withColumn("line_hash", F.xxhash64("line"))
+    numbers = dict(lines.select("line_hash", "number").collect())
+    pairs = {frozenset((numbers[a], numbers[b])) for a, b in line_dedup.candidate_pairs(lines).collect()}
+    assert sum(frozenset((k, k + 1500)) in pairs for k in range(1500)) >= 1495
+
+
 def test_quality_rules_count_exactly(documents, rows, nothing):
     def counts(value):
         found = WORD.findall(value or "")
