@@ -20,6 +20,13 @@ def test_markup_settles_blocks():
         (line, True) for line in ("Big & bold", "One two three four", "five", "a b")]
 
 
+def test_names_do_not_drop_the_main_text():
+    page = """<div class="content-sidebar-wrap"><article><h2 id="search-results">Results</h2>
+    <section id="related-work"><p>Earlier work</p></section><p class="social-impact">Impact</p>
+    <div class="share">Share this</div></article><div class="related"><article>Other page</article></div></div>"""
+    assert page_text.read_blocks(page) == [("Results", True), ("Earlier work", True), ("Impact", False)]
+
+
 def test_pages_without_an_article_lose_what_the_nearest_page_shares(spark):
     page = lambda k, body: f"<div>Our site</div><div><h1>Title {k}</h1><p>{body}</p></div><div>Imprint</div>"
     rows = [(1, "http://a.b/x/1", page(1, "one")), (2, "http://a.b/x/2", page(2, "two")),
