@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe import session
 from epiframe.operators import staging
-from epiframe.plans import exploration, feeds, modeling, quality, suite, vaccination
+from epiframe.plans import countries, dashboard, exploration, feeds, modeling, quality, suite, vaccination
 from epiframe.sources import feeds as feed_io
-from epiframe.sources import tables
+from epiframe.sources import tables, text_panels
 from epiframe.streaming import aggregates
 from epiframe.streaming import ingest as stream_ingest
 from epiframe.streaming import vaccination as stream_vaccination
@@ -414,3 +414,54 @@ def deaths_per_million_by_country(spark, tables_dir):
 def weekly_average_cases(spark, tables_dir):
     """Trailing 7-day average of daily cases and deaths per location."""
     return modeling.weekly_average_cases(_o(spark, tables_dir))
+
+
+# --- countries, cleaned and day by day ------------------------------------
+
+def harmonized_country_panel(spark, tables_dir):
+    """One clean row per country and calendar day with cases, deaths and doses."""
+    return countries.harmonized_country_panel(_o(spark, tables_dir), _v(spark, tables_dir))
+
+
+def case_to_death_delay(spark, tables_dir, max_delay=42):
+    """How many days each country's deaths trail its cases."""
+    return countries.case_to_death_delay(_o(spark, tables_dir), max_delay)
+
+
+def reproduction_number_daily(spark, tables_dir):
+    """How many further people each case infects, per country and day."""
+    return countries.reproduction_number_daily(_o(spark, tables_dir))
+
+
+def weekly_situation_report(spark, tables_dir):
+    """Cases, deaths and doses per country and week, with the change in cases."""
+    return countries.weekly_situation_report(_o(spark, tables_dir), _v(spark, tables_dir))
+
+
+def fatality_by_vaccination_coverage(spark, tables_dir):
+    """Pooled fatality of country days by doses given per 100 people."""
+    return countries.fatality_by_vaccination_coverage(_o(spark, tables_dir), _v(spark, tables_dir))
+
+
+def epidemic_waves(spark, tables_dir):
+    """Each country's waves with start, peak, end, cases and deaths."""
+    return countries.epidemic_waves(_o(spark, tables_dir))
+
+
+def vaccination_coverage_by_continent(spark, tables_dir):
+    """Running doses per 100 people of each continent, day by day."""
+    return vaccination.vaccination_coverage_by_continent(_o(spark, tables_dir), _v(spark, tables_dir))
+
+
+# --- text panels in, dashboard views out ----------------------------------
+
+def ingest_text_panel(spark, text_dir, panel="outcomes", date_format="yyyy-MM-dd"):
+    """Loads delimited text files of outcomes or vaccinations into table <panel>_loaded."""
+    return text_panels.load_text_panel(spark, text_dir, panel, f"{panel}_loaded",
+                                       session.run_folder(spark, "panels", f"{panel}_loaded"), date_format)
+
+
+def publish_dashboard_views(spark, tables_dir):
+    """Publishes the dashboard extracts and running doses as lasting views."""
+    return dashboard.publish_dashboard_views(
+        spark, _ref(tables_dir, tables.OUTCOMES), _ref(tables_dir, tables.VACCINATIONS))

@@ -74,7 +74,7 @@ def run_all_analyses(spark: SparkSession, outcomes: DataFrame, vaccinations: Dat
 
 
 def export_extracts(outcomes: DataFrame, out_dir: str, version: str | None = None,
-                    table_prefix: str = "extract_") -> DataFrame:
+                    table_prefix: str = "exported_") -> DataFrame:
     """Write the four dashboard extracts under ``out_dir`` and return
     (extract, rows) counted from the written Parquet.
 

@@ -10,8 +10,10 @@ converts to the typed panel schema:
   sends the line to quarantine (``strict=False``);
 * the day: ISO text, M/d/yyyy, or ``date_format`` when given; text that
   cannot be read becomes NULL;
-* names are copied unchanged.  ``blank_continent`` fills a missing
-  continent with '' for sources that leave aggregate rows empty.
+* text is copied unchanged, line breaks and quotes included; only a field
+  that is exactly the NULL marker is NULL, an empty one is empty text;
+* ``blank_continent`` fills a missing continent with '' for sources that
+  leave aggregate rows empty.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 
 from epiframe.functions.dates import parse_report_date
 from epiframe.functions.numeric import parse_count
+from epiframe.operators.staging import publish_table
 from epiframe.sources import schemas
 
 NULL_MARKER = "\\N"
@@ -36,14 +39,19 @@ def text_schema(typed: T.StructType) -> T.StructType:
 
 def read_text(spark: SparkSession, path: str, panel: str, null_marker: str = NULL_MARKER,
               delimiter: str = ",") -> DataFrame:
-    """Read a delimited text panel with a header, all fields as text."""
-    return (spark.read.schema(text_schema(PANELS[panel]))
-            .option("header", "true").option("nullValue", null_marker)
-            .option("sep", delimiter)
+    """Read a delimited text panel, all fields as text.  The header must name
+    the panel's columns in their order; quotes inside text are doubled."""
+    rows = (spark.read.schema(text_schema(PANELS[panel]))
+            .option("header", "true").option("enforceSchema", "false")
+            .option("sep", delimiter).option("escape", '"').option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST")
+            # The reader takes an empty field for NULL, whatever marks NULL.
+            .option("nullValue", "\0")
             .csv(path))
+    return rows.select(*[F.nullif(F.coalesce(c, F.lit("")), F.lit(null_marker)).alias(c)
+                         for c in rows.columns])
 
 
 def convert_text_panel(text: DataFrame, panel: str, date_format: str | None = None,
@@ -87,7 +95,18 @@ def convert_text_panel(text: DataFrame, panel: str, date_format: str | None = No
 
 def write_text(df: DataFrame, path: str, null_marker: str = NULL_MARKER) -> None:
     """Write a panel as CSV text with a header and the NULL marker to a new
-    folder."""
-    (df.write.option("header", "true").option("nullValue", null_marker)
-     .option("quoteAll", "true").option("ignoreLeadingWhiteSpace", "false")
+    folder, quoting text where needed."""
+    (df.write.option("header", "true").option("nullValue", null_marker).option("emptyValue", "")
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def load_text_panel(spark: SparkSession, path: str, panel: str, table: str, location: str,
+                    date_format: str | None = "yyyy-MM-dd", delimiter: str = ",") -> DataFrame:
+    """Load text files into the typed catalog table ``table``, replacing its
+    rows, and read them.
+
+    ``location`` must be a fresh folder.  A count that is none fails the load;
+    then nothing is stored and the table keeps the rows it had."""
+    text = read_text(spark, path, panel, delimiter=delimiter)
+    return publish_table(convert_text_panel(text, panel, date_format), table, location)

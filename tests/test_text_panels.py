@@ -55,3 +55,35 @@ def test_strict_casts(spark):
         with pytest.raises(Exception):
             spark.createDataFrame([(bad,)], "x string").select(fn("x")).collect()
     assert spark.range(1).select(to_int(F.lit(12.7)).alias("i")).collect()[0].i == 12
+
+
+HEADER = "continent,location,date,population,total_cases,new_cases,total_deaths,new_deaths\n"
+
+
+def test_files_load_into_a_table_or_not_at_all(spark, scratch):
+    # Text made up for the test: quotes, line breaks and blanks in every place.
+    good = HEADER + ('Asia," A ""b"", \\x\nc ",2021-01-01, 7 ,,3.0,\\N,-2\n'
+                     ',\\N,2021-02-30,"","0",1,1,1\n" ",\\\\N,\\N,1,1,1,1,1\n')
+    folders = {}
+    for name, text in {"good": good, "bad": HEADER + "Asia,A,2021-01-01,1,1,1,1,1\nAsia,B,2021-01-01,1,1,1.5,1,1\n",
+                       "order": HEADER.replace("continent,location", "location,continent") + "A,Asia,,1,1,1,1,1\n",
+                       }.items():
+        folders[name] = f"{scratch}/{name}.csv"
+        with open(folders[name], "w") as file:
+            file.write(text)
+    load = lambda name: text_panels.load_text_panel(spark, folders[name], "outcomes", "loaded", f"{scratch}/{name}")
+    expected = [("Asia", ' A "b", \\x\nc ', fixtures.D(2021, 1, 1), 7, 0, 3, None, -2),
+                ("", None, None, 0, 0, 1, 1, 1), (" ", "\\\\N", None, 1, 1, 1, 1, 1)]
+    assert_same_rows(load("good").collect(), expected, "good")
+    for name in ("bad", "order"):
+        with pytest.raises(Exception):
+            load(name)
+        assert_same_rows(spark.table("loaded").collect(), expected, "unchanged")
+
+
+def test_dose_files_load_by_the_same_rules(spark, scratch):
+    with open(f"{scratch}/doses.csv", "w") as file:
+        file.write("location;date;new_vaccinations\nA;03.02.2021;\nB;2021-02-03;4.00\n")
+    found = text_panels.load_text_panel(spark, f"{scratch}/doses.csv", "vaccinations", "doses_loaded",
+                                        f"{scratch}/doses", date_format="dd.MM.yyyy", delimiter=";")
+    assert_same_rows(found.collect(), [("A", fixtures.D(2021, 2, 3), 0), ("B", None, 4)], "doses")
