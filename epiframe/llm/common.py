@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """The same rows read from a table in the shared folder that is dealt by
+    ``key``: later joins on the key move only their other side."""
+    spark = df.sparkSession
+    buckets, name = shuffle_partitions(spark), f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).option("compression", "zstd")
+     .option("path", run_folder(spark, "steps")).saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")         # the files stay
+    return table
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
