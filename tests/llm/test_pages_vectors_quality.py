@@ -27,6 +27,22 @@ def test_names_do_not_drop_the_main_text():
     assert page_text.read_blocks(page) == [("Results", True), ("Earlier work", True), ("Impact", False)]
 
 
+def test_end_tags_may_be_missing():
+    page = """<article><p class="ad">Buy now<p>Real text<p>More text<ul><li class="share">Share<li>First
+    <ul><li>Inner</ul><li>Last</ul><table><tr><td class="ad">Buy<td>cell<tr><td>next</table></article>"""
+    assert page_text.read_blocks(page) == [
+        (line, True) for line in ("Real text", "More text", "First", "Inner", "Last", "cell", "next")]
+
+
+def test_repeated_pages_keep_their_text(spark):
+    page = "<div>Our site</div><div><h1>Title</h1><p>{}</p></div>"
+    rows = [(k, "http://a.b/x", page.format("body")) for k in range(3)] + [(3, "http://a.b/x/y", page.format("other"))]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {row["page_id"]: row["text"] for row in found.collect()} == {0: "body", 1: "body", 2: "body", 3: "other"}
+    found = page_text.extract_pages(spark.createDataFrame(rows[:2], "page_id long, url string, html string"))
+    assert {row["text"] for row in found.collect()} == {"Our site\nTitle\nbody"}
+
+
 def test_pages_without_an_article_lose_what_the_nearest_page_shares(spark):
     page = lambda k, body: f"<div>Our site</div><div><h1>Title {k}</h1><p>{body}</p></div><div>Imprint</div>"
     rows = [(1, "http://a.b/x/1", page(1, "one")), (2, "http://a.b/x/2", page(2, "two")),
