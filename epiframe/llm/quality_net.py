@@ -8,7 +8,8 @@ each filter over all chunks is kept, and a logistic unit combines these into
 the probability that the text is good.
 
 NULL and empty texts get the score of a text without bytes, a fixed number
-between 0 and 1.
+between 0 and 1.  A text's score depends on no other text.  Without any
+labelled document to learn from, every text scores 0.5.
 """
 
 from __future__ import annotations
@@ -52,7 +53,8 @@ def _parts(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         raw = text.encode()
         for start in range(0, max(1, len(raw)), PART):
             piece = raw[max(0, start - OVERLAP):start + PART]
-            length = (len(piece) // STEP + 2) * STEP
+            # More zeros than the longest lag keep the next text apart.
+            length = (len(piece) // STEP + 3) * STEP
             owners.append(i)
             firsts.append(size // STEP)
             held.append(piece.ljust(length, b"\0"))
@@ -78,22 +80,24 @@ def _stutter(data: np.ndarray) -> np.ndarray:
     return out.T / CHUNK
 
 
-def _chunk_scores(net: QualityNet, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Filter scores of all chunks, and what describes their repetition."""
+def _chunk_scores(net: QualityNet, data: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Filter scores of all chunks, and what describes their repetition.  The
+    last chunk of a part reaches into the next one and scores lowest."""
     steps = np.take(net.embedding, data, axis=0).reshape(-1, STEP * DIMS)
     half = STEP * DIMS
     scores = steps @ net.filters[:half]
     scores[:-1] += steps[1:] @ net.filters[half:2 * half]
     stutter = _stutter(data)
-    scores += stutter @ net.filters[2 * half:]
-    return scores + net.bias, stutter
+    scores += stutter @ net.filters[2 * half:] + net.bias
+    scores[np.append(firsts[1:], len(scores)) - 1] = -np.inf
+    return scores, stutter
 
 
 def pool(net: QualityNet, texts: list[str]) -> np.ndarray:
     """The highest score of each filter over each whole text, at least 0."""
     pooled = np.zeros((len(texts), FILTERS), np.float32)
     for data, owners, firsts in _parts(texts):
-        scores, _ = _chunk_scores(net, data)
+        scores, _ = _chunk_scores(net, data, firsts)
         np.maximum.at(pooled, owners, np.maximum.reduceat(scores, firsts, axis=0))
     return pooled
 
@@ -105,7 +109,7 @@ def _winning_chunks(net: QualityNet, texts: list[str]):
     best_stutter = np.zeros((len(texts), FILTERS, len(LAGS)), np.float32)
     columns = np.arange(FILTERS)
     for data, owners, firsts in _parts(texts):
-        scores, stutter = _chunk_scores(net, data)
+        scores, stutter = _chunk_scores(net, data, firsts)
         padded = np.concatenate([data, np.zeros(CHUNK, np.uint8)])
         for owner, start, stop in zip(owners, firsts, np.append(firsts[1:], len(scores))):
             rows = start + scores[start:stop].argmax(axis=0)
@@ -171,7 +175,9 @@ def train_quality_net(documents: DataFrame, labels: DataFrame, per_class: int =
     """Fits the network on a bounded sample of labelled documents."""
     sample = labelled_sample(documents, labels, per_class)
     if not sample:
-        raise ValueError("no labelled document to learn from")
+        inputs = CHUNK * DIMS + len(LAGS)
+        return QualityNet(*(np.zeros(shape, np.float32) for shape in (
+            (256, DIMS), (inputs, FILTERS), FILTERS, FILTERS)), 0.0)
     texts, values, weights = zip(*sample)
     weights = np.array(weights, np.float32)
     return fit(list(texts), np.array(values, np.float32), weights / weights.mean())

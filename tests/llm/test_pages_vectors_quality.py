@@ -104,3 +104,35 @@ def test_quality_network_tells_held_out_junk(spark):
     found = quality_net.score_quality(rows, net).collect()
     assert found[0]["score"] == found[1]["score"] and 0 <= found[0]["score"] <= 1
     assert found[0]["document"]["score"] == "x"
+
+
+def test_pooling_is_a_plain_convolution_of_each_text():
+    rng = np.random.default_rng(3)
+    q = quality_net
+    inputs = q.CHUNK * q.DIMS + len(q.LAGS)
+    net = q.QualityNet(*(rng.normal(size=shape).astype(np.float32) for shape in (
+        (256, q.DIMS), (inputs, q.FILTERS), q.FILTERS, q.FILTERS)), 0.1)
+
+    def plain(value):
+        data = value.encode() + bytes(24)
+        best = np.zeros(q.FILTERS)
+        for at in range(0, len(value.encode()) // 8 * 8 + 9, 8):
+            chunk = range(at, at + 16)
+            repeats = [sum(i >= lag and data[i] == data[i - lag] != 0 for i in chunk) / 16 for lag in q.LAGS]
+            seen = np.concatenate([net.embedding[data[i]] for i in chunk] + [repeats])
+            best = np.maximum(best, seen @ net.filters + net.bias)
+        return best
+
+    texts = ["", "a", "same same same same same", text(1, 50), "é語" * 9, "x" * 8, "y" * 15, "y" * 16, "tail xx"]
+    expected = np.array([plain(value) for value in texts])
+    assert np.allclose(quality_net.pool(net, texts), expected, atol=1e-4)
+    assert np.allclose(quality_net.pool(net, texts[::-1])[::-1], expected, atol=1e-4)
+    assert np.allclose(quality_net._winning_chunks(net, texts)[0], expected, atol=1e-4)
+
+
+def test_without_labels_every_text_scores_a_half(spark):
+    documents = spark.createDataFrame([(1, "one"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality long")
+    for table in (documents, documents.limit(0)):
+        net = quality_net.train_quality_net(table, labels)
+        assert all(row["score"] == 0.5 for row in quality_net.score_quality(table, net).collect())
