@@ -3,10 +3,11 @@
 Symbols are the frequent words, the end of a text, and classes of all other
 words by their last two bytes.  The score of a symbol after two others is a
 product of vectors: the sum of the context's two vectors times the symbol's
-vector, plus its bias.  Training uses noise-contrastive estimation in numpy: a
-first fit on a bounded sample of texts, from which every task goes on over all
-its training texts, and the average of the tasks' models, weighted by tokens.
-Batched matrix products then give the normaliser of every possible context, so
+vector, plus its bias.  The frequent words and the shares of the noise come
+from counts over all training texts.  Training uses noise-contrastive
+estimation in numpy: a first fit on a bounded sample of texts, from which every
+task goes on over all its training texts, and the average of the tasks' models,
+weighted by tokens.  Batched matrix products then give the normaliser of every possible context, so
 scores are true log-probabilities.
 
 A word outside the vocabulary costs its class and then its place in the class:
@@ -39,6 +40,7 @@ DIMS = 16
 BATCH = 16384
 NOISE = 64
 PART = 1 << 21
+#: Texts of the first fit.
 SAMPLE_TEXTS = 2000
 #: Pieces in which tasks hand over their models.
 SLICES = 32
@@ -156,18 +158,49 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], l
         yield rows, texts
 
 
-def learn_vocabulary(sample: list[bytes]) -> Vocabulary:
-    hashes, _, _ = hashes_and_tails([text.lower() for text in sample])
-    found, counts = np.unique(hashes, return_counts=True)
-    top = np.argsort(-counts, kind="stable")[:WORDS]
-    return Vocabulary(np.sort(found[top]) if len(top) else np.zeros(1, np.uint64))
+def learn_vocabulary(texts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """The most frequent words of all texts, and how often each symbol occurs.
+    Words are counted per task first; only the chosen ones and a total per
+    class reach the driver."""
 
-
-def fit_sample(sample: list[bytes], vocabulary: Vocabulary, passes: int = 3) -> LogBilinear:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in _grouped(batches):
+            hashes, _, tails = hashes_and_tails([text.lower() for text in group])
+            found, places, counts = np.unique(hashes, return_index=True, return_counts=True)
+            classes = Vocabulary._classes[tails[places]].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(classes), pa.array(counts.astype(np.int64))],
+                names=["word", "class", "tokens"])
+
+    words = checkpointed(texts.select("text").mapInArrow(count, "word long, class int, tokens long")
+                         .groupBy("word").agg(F.min("class").alias("class"), F.sum("tokens").alias("tokens")))
+    top = words.orderBy(F.desc("tokens"), "word").limit(WORDS).collect()
+    seen = np.zeros(SYMBOLS)
+    for row in words.groupBy("class").agg(F.sum("tokens").alias("tokens")).collect():
+        seen[WORDS + row["class"]] = row["tokens"]
+    seen[END] = texts.count()
+    if not top:
+        return Vocabulary(np.zeros(1, np.uint64)), seen
+    hashes = np.array([row["word"] for row in top], np.int64).view(np.uint64)
+    for place, k in enumerate(np.argsort(hashes)):
+        seen[place] = top[k]["tokens"]
+        seen[WORDS + top[k]["class"]] -= top[k]["tokens"]
+    return Vocabulary(np.sort(hashes)), seen
+
+
+def sample_texts(texts: DataFrame) -> list[bytes]:
+    """At most SAMPLE_TEXTS texts, by hash of their ids.  The ids are chosen
+    first, so that no other text leaves its task."""
+    chosen = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
+    rows = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").limit(SAMPLE_TEXTS)
+    return [row["text"].encode() for row in rows.orderBy(F.xxhash64("text")).collect()]
+
+
+def fit_sample(sample: list[bytes], vocabulary: Vocabulary, seen: np.ndarray, passes: int = 3) -> LogBilinear:
     """The model that every task starts from."""
     symbols, counts, _ = vocabulary.symbols(sample)
-    seen = np.bincount(symbols, minlength=SYMBOLS) + 1.0
-    model, rng = LogBilinear.fresh(seen / seen.sum()), np.random.default_rng(5)
+    noise = (seen + 1) / (seen + 1).sum()
+    model, rng = LogBilinear.fresh(noise), np.random.default_rng(5)
     for k in range(passes):
         model.learn(symbols, counts, 0.02 / (1 + 2 * k), rng)
     return model
@@ -305,10 +338,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     texts = documents.select("doc_id", held_out.alias("held_out"), (~held_out).cast("int").alias("training"),
                              F.xxhash64(text_or_empty()).alias("text_hash"), text_or_empty().alias("text"))
     training = texts.filter(~F.col("held_out"))
-    sample = [row["text"].encode() for row in training.select(F.xxhash64("doc_id").alias("rank"), "text")
-              .orderBy("rank").limit(SAMPLE_TEXTS).collect()]
-    vocabulary = learn_vocabulary(sample)
-    model, seen = learn_corpus(training, vocabulary, fit_sample(sample, vocabulary))
+    vocabulary, shares = learn_vocabulary(training)
+    model, seen = learn_corpus(training, vocabulary, fit_sample(sample_texts(training), vocabulary, shares))
     rare = checkpointed(count_rare_words(texts, vocabulary))
     distinct = np.zeros(CLASSES)
     for row in rare.filter("class IS NOT NULL").groupBy("class").agg(F.sum("tokens")).collect():

@@ -245,10 +245,12 @@ def test_language_scores_are_probabilities(documents, rows, nothing):
     assert language_model.score_documents(nothing, held_out).count() == 0
 
 
-def test_symbol_probabilities_add_up_to_one():
+def test_symbol_probabilities_add_up_to_one(spark):
     sample = [text(k, 200).encode() for k in range(20)]
-    vocabulary = language_model.learn_vocabulary(sample)
-    model = language_model.fit_sample(sample, vocabulary, passes=1)
+    vocabulary, seen = language_model.learn_vocabulary(
+        spark.createDataFrame([(value.decode(),) for value in sample], "text string"))
+    assert (seen == np.bincount(vocabulary.symbols(sample)[0], minlength=language_model.SYMBOLS)).all()
+    model = language_model.fit_sample(sample, vocabulary, seen, passes=1)
     normalisers = model.log_normalisers()
     every = np.arange(language_model.SYMBOLS)
     first, second, target = model.params
