@@ -9,8 +9,8 @@ reaches the threshold.
    that only one text has.  They can match nothing, so a text of which too
    few shingles are shared drops out.
 2. Of the rest, texts with a common shingle among those that any similar pair
-   must share one of (the first |shared| - required + 1 by hash) form a
-   neighbourhood.
+   must share one of (the rarest |shared| - required + 1) form a neighbourhood.
+   Passages that many texts quote come last, so they join no neighbourhoods.
 3. Each neighbourhood is searched with DivideSkip: for a document needing an
    overlap of T, its short inverted lists are merged, documents that occur
    there at least T - L times are looked up in its L long lists by binary
@@ -281,15 +281,29 @@ def _search(groups: DataFrame, percent: int) -> DataFrame:
             .groupBy("hood", "part").applyInArrow(search, "a long, b long"))
 
 
+def _rarest_shingles(able: DataFrame, percent: int) -> DataFrame:
+    """``text_hash`` and ``shingle``: of each text so many of its rarest
+    shared shingles that every similar text has one of them among its own."""
+    postings = able.select("text_hash", F.explode("shared").alias("shingle"))
+    # Texts without enough shared shingles are gone, and their shingles with them.
+    spread = (postings.groupBy("shingle").agg(F.count(F.lit(1)).cast("int").alias("spread"))
+              .filter("spread > 1"))
+    ranked = (postings.join(spread, "shingle").groupBy("text_hash")
+              .agg(F.sort_array(F.collect_list(F.struct("spread", "shingle"))).alias("ranked")))
+    required = F.ceil(F.col("size") * percent / 100)
+    needed = F.greatest(F.size("ranked") - required + 1, F.lit(0)).cast("int")
+    return (ranked.join(able.select("text_hash", "size"), "text_hash")
+            .select("text_hash", F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare"))
+            .select("text_hash", "rare.shingle"))
+
+
 def similar_texts(texts: DataFrame, percent: int = 75, block: int = 4096) -> tuple[DataFrame, DataFrame]:
     """For texts with ``text_hash`` and ``text``: their set sizes by hash, and
     the component (smallest text hash) of every text that links with another."""
     parts = shuffle_partitions(texts.sparkSession)
     sets = checkpointed(_gather(_keep_shared(_deal(texts, parts), parts), percent))
     able = sets.filter(F.col("shared").isNotNull())
-    required = F.ceil(F.col("size") * percent / 100)
-    first = F.slice("shared", F.lit(1), (F.size("shared") - required + 1).cast("int"))
-    postings = able.select("text_hash", F.explode(first).alias("shingle"))
+    postings = checkpointed(_rarest_shingles(able, percent))
     lists = (postings.groupBy("shingle").agg(F.min("text_hash").alias("a"),
                                              F.max("text_hash").alias("last"))
              .filter("a <> last").select("shingle", "a"))
