@@ -18,7 +18,7 @@ def sql_statement(name: str) -> str | None:
     path = resources.files(__package__) / f"{name}.sql"
     if not path.is_file():
         return None
-    return re.sub(r"\{(\w+)\}", lambda used: sql_statement(used[1]), path.read_text())
+    return re.sub(r"\{([a-z]\w*)\}", lambda used: sql_statement(used[1]), path.read_text())
 
 
 def sql_statement_names() -> list[str]:
