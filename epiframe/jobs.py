@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe import session
 from epiframe.operators import staging
-from epiframe.plans import countries, dashboard, exploration, feeds, modeling, quality, suite, vaccination
+from epiframe.plans import countries, dashboard, exploration, feeds, modeling, outlook, quality, suite, vaccination
 from epiframe.sources import feeds as feed_io
 from epiframe.sources import tables, text_panels
 from epiframe.streaming import aggregates
@@ -453,6 +453,17 @@ def vaccination_coverage_by_continent(spark, tables_dir):
     return vaccination.vaccination_coverage_by_continent(_o(spark, tables_dir), _v(spark, tables_dir))
 
 
+def backtest_case_forecast(spark, tables_dir):
+    """Weekly case forecasts from every past week, beside what came."""
+    return outlook.backtest_case_forecast(_o(spark, tables_dir))
+
+
+def nowcast_global_cases(spark, tables_dir, as_of=outlook.LAST_DELIVERY, max_delay=42):
+    """What recent days' cases will come to once all reports are in."""
+    reports = feeds.valid_reports(_of(spark, tables_dir), feed_io.OUTCOME_FEED)
+    return outlook.nowcast_global_cases(reports, as_of, max_delay)
+
+
 # --- text panels in, dashboard views out ----------------------------------
 
 def ingest_text_panel(spark, text_dir, panel="outcomes", date_format="yyyy-MM-dd"):
