@@ -11,9 +11,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
     """One row per distinct ``keys``: the ``payload`` of the row with the
     largest ``order`` tuple (compared left to right).
 
-    Uses ``max`` over a struct instead of a ranking window, so it is a hash
-    aggregate with map-side partial maxima: a key with very many reports is
-    reduced before the shuffle and never gathered into one task.
+    Uses ``max`` over a struct instead of a ranking window.  Partial maxima
+    are taken before the shuffle (by sorting, as structs have no fixed width),
+    so a key with very many reports is never gathered into one task.
     """
     fields = list(dict.fromkeys(order + [c for c in payload if c not in keys]))
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("__best")

@@ -25,7 +25,7 @@ def feed_revisions(outcome_reports: DataFrame) -> DataFrame:
     """(location, date) keys reported more than once among the valid case
     reports, with the first and last arrival (by received_at, then
     report_id) and their new case counts.  The last one is what the merge
-    keeps.  Uses struct minima and maxima, so it is a plain hash aggregate."""
+    keeps.  Minima and maxima are partly taken before the shuffle."""
     rows = outcome_reports.filter(F.col("location").isNotNull() & F.col("date").isNotNull())
     arrival = F.struct("received_at", "report_id", "new_cases")
     agg = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("reports"),
