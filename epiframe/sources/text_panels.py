@@ -28,6 +28,8 @@ from epiframe.operators.staging import publish_table
 from epiframe.sources import schemas
 
 NULL_MARKER = "\\N"
+#: A file whose fields may hold line breaks is read whole by one task.
+RECORDS_PER_FILE = 500_000
 
 PANELS = {"outcomes": schemas.OUTCOMES, "vaccinations": schemas.VACCINATIONS}
 
@@ -95,8 +97,10 @@ def convert_text_panel(text: DataFrame, panel: str, date_format: str | None = No
 
 def write_text(df: DataFrame, path: str, null_marker: str = NULL_MARKER) -> None:
     """Write a panel as CSV text with a header and the NULL marker to a new
-    folder, quoting text where needed."""
-    (df.write.option("header", "true").option("nullValue", null_marker).option("emptyValue", "")
+    folder, quoting text where needed.  Files stay small, however large the
+    panel's own ones are."""
+    (df.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .option("header", "true").option("nullValue", null_marker).option("emptyValue", "")
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 

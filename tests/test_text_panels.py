@@ -23,6 +23,16 @@ def test_csv_round_trip_keeps_null_empty_and_space(spark, scratch):
     assert_same_rows(vb.collect(), v.collect(), "vaccinations")
 
 
+def test_one_large_partition_is_written_as_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(text_panels, "RECORDS_PER_FILE", 5)
+    o = fixtures.outcomes(spark).coalesce(1)
+    text_panels.write_text(o, f"{scratch}/o")
+    text = text_panels.read_text(spark, f"{scratch}/o", "outcomes")
+    per_file = [row["count"] for row in text.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_file) > 1 and max(per_file) <= 5
+    assert_same_rows(text_panels.convert_text_panel(text, "outcomes").collect(), o.collect(), "outcomes")
+
+
 def test_strict_conversion_fails_on_bad_counts(spark):
     # Text rows made up for the test, one with a note where a count belongs.
     text = spark.createDataFrame([("Asia", "A", "2021-01-01", "10", "", " 3 ", None, "4.0"),
