@@ -474,6 +474,6 @@ def ingest_text_panel(spark, text_dir, panel="outcomes", date_format="yyyy-MM-dd
 
 def publish_dashboard_views(spark, tables_dir):
     """Publishes the dashboard extracts and running doses as lasting views."""
-    session.limit_scans(spark)
+    session.limit_tasks(spark)
     return dashboard.publish_dashboard_views(
         spark, _ref(tables_dir, tables.OUTCOMES), _ref(tables_dir, tables.VACCINATIONS))

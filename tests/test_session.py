@@ -19,3 +19,11 @@ def test_tasks_read_little_of_a_panel_unless_the_session_says_otherwise(spark, d
         tables.read_outcomes(each, f"{data_dir}/sf0.001")
         tables.read_vaccinations(each, f"{data_dir}/sf0.001")
         assert each.conf.get(session.SCAN_CONF) == limit
+
+
+def test_tasks_behind_a_shuffle_read_little_unless_the_session_says_otherwise(spark, data_dir):
+    fresh, own = spark.newSession(), spark.newSession()
+    own.conf.set(session.SHUFFLE_CONF, "1g")
+    for each, limit in ((fresh, f"{session.SHUFFLE_BYTES}b"), (own, "1g")):
+        tables.read_outcomes(each, f"{data_dir}/sf0.001")
+        assert each.conf.get(session.SHUFFLE_CONF) == limit
