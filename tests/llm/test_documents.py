@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from epiframe.llm import (jaccard_join, language_model, line_dedup, mixing, packing, quality_rules,
                           token_files)
+from epiframe.llm.components import connected_components
 from pyspark.sql import functions as F
 from tests.llm.corpora import SCHEMA, edited, odd_documents, text, words
 
@@ -177,6 +178,24 @@ def test_copies_are_found_among_many_lines_of_one_template(spark):
     assert sum(frozenset((k, k + 1500)) in pairs for k in range(1500)) >= 1495
 
 
+def test_every_pair_of_a_large_group_is_compared(spark):
+    """Notices of one template are all alike enough to be compared."""
+    notice = " ".join(words(9, 40))
+    rows = [(notice + " " + " ".join(words(100 + k, 4)),) for k in range(120)]
+    lines = spark.createDataFrame(rows, "line string").withColumn("line_hash", F.xxhash64("line"))
+    assert line_dedup.candidate_pairs(lines).count() >= 0.999 * 120 * 119 / 2
+
+
+def test_copies_in_a_large_group_are_not_paired_with_one_another(spark):
+    """What the group's first line connects needs no further pairs."""
+    copies = [" ".join(words(9, 60)[:k] + ["new"] + words(9, 60)[k + 1:]) for k in range(60)]
+    lines = spark.createDataFrame([(value,) for value in copies], "line string").withColumn(
+        "line_hash", F.xxhash64("line"))
+    connect = lambda pairs: connected_components(line_dedup.similar_pairs(lines, pairs, 75))
+    assert line_dedup.candidate_pairs(lines, connect).count() == 0
+    assert line_dedup.candidate_pairs(lines).count() == 60 * 59 / 2
+
+
 def test_quality_rules_count_exactly(documents, rows, nothing):
     def counts(value):
         found = WORD.findall(value or "")
