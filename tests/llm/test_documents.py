@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from epiframe.llm import (jaccard_join, language_model, line_dedup, mixing, packing, quality_rules,
                           token_files)
+from epiframe.llm.common import SHUFFLE_CLEANUP_CONF, shuffles_removed
 from epiframe.llm.components import connected_components
 from pyspark.sql import functions as F
 from tests.llm.corpora import SCHEMA, edited, odd_documents, text, words
@@ -196,6 +197,28 @@ def test_copies_in_a_large_group_are_not_paired_with_one_another(spark):
     assert line_dedup.candidate_pairs(lines).count() == 60 * 59 / 2
 
 
+def test_marks_rule_out_unlike_lines_and_no_similar_ones(spark):
+    shingles = lambda line: {line[i:i + 5] for i in range(max(1, len(line) - 4))}
+    lines = ["", "abc", "abcd", "aaaaaaaaaaaa"] + [
+        " ".join(words(9, 40)[:40 - k] + words(200 + k, k)) for k in range(0, 40, 2)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "line_hash long, line string")
+    every = [(a, b) for b in range(len(lines)) for a in range(b)]
+    pairs = spark.createDataFrame(every, "a long, b long")
+    similar = {(a, b) for a, b in every if 100 * len(shingles(lines[a]) & shingles(lines[b]))
+               >= 75 * len(shingles(lines[a]) | shingles(lines[b]))}
+    left = {(row["a"], row["b"]) for row in line_dedup.comparable_pairs(texts, pairs, 75).collect()}
+    assert similar <= left and len(left) < 2 * len(similar)
+    assert {tuple(row) for row in line_dedup.similar_pairs(texts, pairs, 75).collect()} == similar
+
+
+def test_removing_shuffle_files_is_set_only_while_a_step_is_written(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    with pytest.raises(ValueError), shuffles_removed(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "true"
+        raise ValueError
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == before
+
+
 def test_quality_rules_count_exactly(documents, rows, nothing):
     def counts(value):
         found = WORD.findall(value or "")
