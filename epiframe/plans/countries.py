@@ -32,14 +32,11 @@ def same_name(column: str = "location") -> Column:
     return F.lower(F.trim(column))
 
 
-def _commonest(spellings: DataFrame, column: str) -> DataFrame:
-    """Per country, the value that most rows have; of equals, the first by
-    code point.  Blank values don't count."""
-    value = F.trim(column)
-    counts = (spellings.filter(value != "").groupBy("country", value.alias("value"))
-              .agg(F.sum("rows").alias("rows")))
-    return counts.groupBy("country").agg(
-        F.min(F.struct((-F.col("rows")).alias("order"), "value"))["value"].alias(column))
+def _commonest(column: str) -> Column:
+    """Of a country's counted values, the one of ``column`` that most rows
+    have; of equals, the first by code point.  Blank values don't count."""
+    counts = (F.col("column") == column) & (F.col("value") != "")
+    return F.min(F.when(counts, F.struct((-F.col("rows")).alias("order"), "value")))["value"].alias(column)
 
 
 def country_names(outcomes: DataFrame) -> DataFrame:
@@ -48,12 +45,16 @@ def country_names(outcomes: DataFrame) -> DataFrame:
     spellings = (outcomes.filter(F.col("date").isNotNull() & (same_name() != ""))
                  .groupBy(same_name().alias("country"), "location", "continent")
                  .agg(F.count(F.lit(1)).alias("rows")))
-    placed = F.coalesce(F.trim("continent") != "", F.lit(False))
-    countries = (spellings.groupBy("country")
-                 .agg(F.sum("rows").alias("rows"), F.sum(F.when(placed, F.col("rows"))).alias("placed"))
-                 .filter(F.col("placed") * 2 > F.col("rows")).select("country"))
-    return (countries.join(_commonest(spellings, "location"), "country")
-            .join(_commonest(spellings, "continent"), "country"))
+    # Both columns' values are counted in one pass over the panel.
+    values = (spellings.select("country", "rows", *[F.trim(c).alias(c) for c in ("location", "continent")])
+              .unpivot(["country", "rows"], ["location", "continent"], "column", "value")
+              .groupBy("country", "column", "value").agg(F.sum("rows").alias("rows")))
+    rows_with = lambda condition: F.sum(F.when(condition, F.col("rows")))
+    placed = (F.col("column") == "continent") & (F.col("value") != "")
+    return (values.groupBy("country")
+            .agg(_commonest("location"), _commonest("continent"),
+                 rows_with(F.col("column") == "location").alias("rows"), rows_with(placed).alias("placed"))
+            .filter(F.col("placed") * 2 > F.col("rows")).select("country", "location", "continent"))
 
 
 def country_days(outcomes: DataFrame) -> DataFrame:

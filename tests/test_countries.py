@@ -46,6 +46,18 @@ def test_spellings_repeats_and_gaps_are_settled(spark):
         ("Éast", "Asia", JAN(5), 90, 6, 1, 3, None, 0, True)]
 
 
+def test_commonest_spellings_name_a_country(spark):
+    row = lambda location, continent, day: (continent, location, JAN(day), 1, 1, 1, 1, 1)
+    o = outcomes(spark, [row("B", "Asia", 1), row("b ", "Europe", 2), row("b", " Europe", 3), row("B", "Asia", 4),
+                         row("B", None, 5), row("C", "", 1), row("C", "Asia", 2), row("D", None, 1)])
+    assert [tuple(r) for r in countries.country_names(o).collect()] == [("b", "B", "Asia")]
+
+
+def test_panel_is_read_once_for_the_names(spark):
+    plan = countries.country_names(outcomes(spark, series("A", [1])))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 1
+
+
 def test_delay_of_planted_deaths_is_found(spark):
     rng = np.random.default_rng(1)
     cases = rng.integers(100, 1000, 80).tolist()
