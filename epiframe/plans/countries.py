weekly_situation_report: sum up doses together with the reports

Symptom: weekly_situation_report shuffled 482 MB for 0.06 GB of tables.
Evidence: days went to their country to fill gaps, back to country and date to meet their doses, and to their country again.
Fix: doses are summed up in the same shuffle as the reports, before gaps are filled, so days move to their country once and no join is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1315 -> 814 s, shuffle 8.08 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.39 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 235 -> 223 MB; at 6 GB of input CPU 6044 -> 3606 s, shuffle 47.18 -> 24.86 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.34 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 1324 -> 802 s, shuffle 8.04 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.38 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 223 MB.

@@ -57,34 +57,49 @@ def country_names(outcomes: DataFrame) -> DataFrame:
             .filter(F.col("placed") * 2 > F.col("rows")).select("country", "location", "continent"))
 
 
-def country_days(outcomes: DataFrame) -> DataFrame:
+def country_days(outcomes: DataFrame, doses: DataFrame | None = None) -> DataFrame:
     """One row per country and calendar day from its first to its last
     report: the PANEL columns, ``reported`` and the shared name ``country``.
 
     Of several reports for a day the largest non-NULL value counts.  Daily
     values are NULL where none was reported; population and totals carry on
-    from the nearest earlier day that has one."""
-    days = (outcomes.filter(F.col("date").isNotNull() & (same_name() != ""))
-            .groupBy(same_name().alias("country"), "date")
-            .agg(*[F.max(c).alias(c) for c in DAILY + STANDING]))
+    from the nearest earlier day that has one.
+
+    Rows of ``doses`` (country, date, doses) add their sum per day.  They are
+    summed up together with the reports, so a country's days are brought
+    together only once."""
+    reports = outcomes.filter(F.col("date").isNotNull() & (same_name() != "")).select(
+        same_name().alias("country"), "date", *DAILY, *STANDING)
+    measures = [F.max(c).alias(c) for c in DAILY + STANDING]
+    if doses is not None:
+        reports = reports.withColumn("report", F.col("date")).unionByName(doses, allowMissingColumns=True)
+        measures += [F.max("report").alias("report"), F.sum("doses").alias("doses")]
+    days = reports.groupBy("country", "date").agg(*measures)
     in_order = Window.partitionBy("country").orderBy("date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily, standing, has_report = DAILY, [F.last(c, ignorenulls=True).over(so_far).alias(c) for c in STANDING], F.lit(True)
+    added = []
+    if doses is not None:
+        # Doses before a country's first report or after its last one add no days.
+        all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        days = days.withColumn("in_span", F.col("date").between(
+            F.min("report").over(all_days), F.max("report").over(all_days))).filter("in_span")
+        added, has_report = ["doses"], F.col("report").isNotNull()
+        daily = [*DAILY, "doses"]
     until = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), F.col("date"))
-    spans = days.select("country", F.col("date").alias("day"), until.alias("until"), *DAILY,
-                        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in STANDING])
-    # Every reported day also stands for the days without a report behind it.
-    filled = spans.withColumn("date", F.explode(F.sequence("day", "until")))
-    is_reported = F.col("date") == F.col("day")
-    filled = filled.select("country", "date", *STANDING, is_reported.alias("reported"),
-                           *[F.when(is_reported, F.col(c)).alias(c) for c in DAILY])
-    return filled.join(country_names(outcomes), "country").select("country", *PANEL, "reported")
+    spans = days.select("country", "date", until.alias("until"), has_report.alias("has_report"), *daily, *standing)
+    # Every day with a row also stands for the days without one behind it.
+    filled = spans.withColumnRenamed("date", "day").withColumn("date", F.explode(F.sequence("day", "until")))
+    own_day = F.col("date") == F.col("day")
+    filled = filled.withColumns({"reported": own_day & F.col("has_report"),
+                                 **{c: F.when(own_day, F.col(c)) for c in daily}})
+    return filled.join(country_names(outcomes), "country").select("country", *PANEL, *added, "reported")
 
 
 def _with_doses(outcomes: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    doses = (vaccinations.filter(F.col("date").isNotNull() & (same_name() != ""))
-             .groupBy(same_name().alias("country"), "date")
-             .agg(F.sum(F.col("new_vaccinations").cast("bigint")).alias("doses")))
-    return country_days(outcomes).join(doses, ["country", "date"], "left").withColumn(
+    doses = vaccinations.filter(F.col("date").isNotNull() & (same_name() != "")).select(
+        same_name().alias("country"), "date", F.col("new_vaccinations").cast("bigint").alias("doses"))
+    return country_days(outcomes, doses).withColumn(
         "doses", F.coalesce("doses", F.lit(0).cast("bigint")))
 
 

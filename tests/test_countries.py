@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epiframe.operators.waves import split_waves
 from epiframe.plans import countries
@@ -58,6 +59,31 @@ def test_panel_is_read_once_for_the_names(spark):
     assert plan.count("Scan ExistingRDD") == 1
 
 
+def test_doses_outside_the_reports_add_no_days(spark):
+    rows = series("A", [1, None, 1]) + series("Unplaced", [1]) + series("Alone", [5])
+    o = outcomes(spark, [r for r in rows if r[5]]).withColumn(
+        "continent", F.when(F.col("location") != "Unplaced", F.col("continent")))
+    v = spark.createDataFrame([("a", D(2021, 1, 1), 100), ("A", D(2021, 1, 5), 7), ("A ", D(2021, 1, 5), 7),
+                               ("A", D(2021, 1, 6), None), ("A", D(2022, 1, 1), 9), ("Unheard of", D(2021, 1, 4), 3),
+                               ("Unplaced", D(2021, 1, 4), 3)], schemas.VACCINATIONS)
+    found = countries.harmonized_country_panel(o, v).orderBy("location", "date").collect()
+    assert [(row.location, row.date.day, row.new_cases, row.doses, row.reported) for row in found] == [
+        ("A", 4, 1, 0, True), ("A", 5, None, 14, False), ("A", 6, 1, 0, True), ("Alone", 4, 5, 0, True)]
+    found = countries.fatality_by_vaccination_coverage(o, v, width=1).orderBy("coverage_from").collect()
+    assert [(row.coverage_from, row.country_days) for row in found] == [(0, 2), (1, 2)]
+    none = countries.weekly_situation_report(o.limit(0), v)
+    assert none.collect() == []
+
+
+@pytest.mark.parametrize("report", [countries.weekly_situation_report, countries.fatality_by_vaccination_coverage])
+def test_days_of_a_country_are_brought_together_once(spark, report):
+    v = spark.createDataFrame([("A", JAN(4), 1)], schemas.VACCINATIONS)
+    plan = report(outcomes(spark, series("A", [1])), v)._jdf.queryExecution().executedPlan().toString()
+    # Reports and doses are summed up by country and day in one shuffle and never joined.
+    assert sum("Exchange hashpartitioning" in line and "date#" in line for line in plan.splitlines()) == 1
+    assert not any("Join [" in line and "date#" in line.split("Join [")[1] for line in plan.splitlines())
+
+
 def test_delay_of_planted_deaths_is_found(spark):
     rng = np.random.default_rng(1)
     cases = rng.integers(100, 1000, 80).tolist()
