fatality_by_vaccination_coverage: carry running doses with the days

Symptom: fatality_by_vaccination_coverage shuffled 403 MB for 0.06 GB of tables and sorted every country's days twice.
Evidence: running doses were summed up after gaps were filled, over days that had lost their order; tasks held up to 219 MB.
Fix: running doses are summed up while the reported days are in order, and carry over gaps as population does.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1321 -> 953 s, shuffle 5.59 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 223 -> 134 MB; at 6 GB of input CPU 5830 -> 4252 s, shuffle 33.25 -> 24.85 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.34 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 639 -> 537 MB; with hot keys, at 1 GB of input CPU 1193 -> 929 s, shuffle 5.55 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.38 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 223 -> 134 MB.

@@ -65,9 +65,9 @@ def country_days(outcomes: DataFrame, doses: DataFrame | None = None) -> DataFra
     values are NULL where none was reported; population and totals carry on
     from the nearest earlier day that has one.
 
-    Rows of ``doses`` (country, date, doses) add their sum per day.  They are
-    summed up together with the reports, so a country's days are brought
-    together only once."""
+    Rows of ``doses`` (country, date, doses) add their sum per day and, as
+    ``total_doses``, that of all days so far.  They are summed up together with
+    the reports, so a country's days are brought together only once."""
     reports = outcomes.filter(F.col("date").isNotNull() & (same_name() != "")).select(
         same_name().alias("country"), "date", *DAILY, *STANDING)
     measures = [F.max(c).alias(c) for c in DAILY + STANDING]
@@ -77,15 +77,15 @@ def country_days(outcomes: DataFrame, doses: DataFrame | None = None) -> DataFra
     days = reports.groupBy("country", "date").agg(*measures)
     in_order = Window.partitionBy("country").orderBy("date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    daily, standing, has_report = DAILY, [F.last(c, ignorenulls=True).over(so_far).alias(c) for c in STANDING], F.lit(True)
-    added = []
+    daily, added, has_report = DAILY, [], F.lit(True)
+    standing = [F.last(c, ignorenulls=True).over(so_far).alias(c) for c in STANDING]
     if doses is not None:
         # Doses before a country's first report or after its last one add no days.
         all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         days = days.withColumn("in_span", F.col("date").between(
             F.min("report").over(all_days), F.max("report").over(all_days))).filter("in_span")
-        added, has_report = ["doses"], F.col("report").isNotNull()
-        daily = [*DAILY, "doses"]
+        daily, added, has_report = [*DAILY, "doses"], ["doses", "total_doses"], F.col("report").isNotNull()
+        standing.append(F.sum("doses").over(so_far).alias("total_doses"))
     until = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), F.col("date"))
     spans = days.select("country", "date", until.alias("until"), has_report.alias("has_report"), *daily, *standing)
     # Every day with a row also stands for the days without one behind it.
@@ -99,8 +99,8 @@ def country_days(outcomes: DataFrame, doses: DataFrame | None = None) -> DataFra
 def _with_doses(outcomes: DataFrame, vaccinations: DataFrame) -> DataFrame:
     doses = vaccinations.filter(F.col("date").isNotNull() & (same_name() != "")).select(
         same_name().alias("country"), "date", F.col("new_vaccinations").cast("bigint").alias("doses"))
-    return country_days(outcomes, doses).withColumn(
-        "doses", F.coalesce("doses", F.lit(0).cast("bigint")))
+    return country_days(outcomes, doses).withColumns(
+        {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("doses", "total_doses")})
 
 
 def harmonized_country_panel(outcomes: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -183,12 +183,10 @@ def fatality_by_vaccination_coverage(outcomes: DataFrame, vaccinations: DataFram
 
     Steps are found in whole numbers, so a day with exactly 20 doses per 100
     people belongs to the step that starts at 20."""
-    so_far = Window.partitionBy("country").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    rows = (_with_doses(outcomes, vaccinations)
-            .withColumn("given", F.sum("doses").over(so_far)).filter(F.col("population") != 0))
+    rows = _with_doses(outcomes, vaccinations).filter(F.col("population") != 0)
     exact = lambda column: column.cast("decimal(20,0)")
     sign = F.when(F.col("population") < 0, -1).otherwise(1)
-    rows = rows.select(*DAILY, (exact(F.col("given") * sign) * 100).alias("given"),
+    rows = rows.select(*DAILY, (exact(F.col("total_doses") * sign) * 100).alias("given"),
                        (exact(F.abs("population")) * width).alias("step"))
     # pmod is the distance to the next lower multiple, also below 0.
     whole = F.expr("(given - pmod(given, step)) div step")

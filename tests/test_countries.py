@@ -84,6 +84,13 @@ def test_days_of_a_country_are_brought_together_once(spark, report):
     assert not any("Join [" in line and "date#" in line.split("Join [")[1] for line in plan.splitlines())
 
 
+def test_running_doses_sort_no_days_again(spark):
+    v = spark.createDataFrame([("A", JAN(4), 1)], schemas.VACCINATIONS)
+    coverage = countries.fatality_by_vaccination_coverage(outcomes(spark, series("A", [1])), v)
+    plan = coverage._jdf.queryExecution().executedPlan().toString()
+    assert sum("Sort [" in line and "date#" in line for line in plan.splitlines()) == 1
+
+
 def test_delay_of_planted_deaths_is_found(spark):
     rng = np.random.default_rng(1)
     cases = rng.integers(100, 1000, 80).tolist()
